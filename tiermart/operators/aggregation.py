@@ -44,7 +44,7 @@ def magnitude(
     dimension row fall into the group whose attributes are NULL.
     """
     partials = per_key(fact, key, {name: partial for name, (partial, _) in measures.items()})
-    attributed = with_attributes(partials, dim, key, by)
+    attributed = with_attributes(partials, dim, key, [c for c in by if c != key])
     return attributed.groupBy(*by).agg(
         *[merge.alias(name) for name, (_, merge) in measures.items()]
     )

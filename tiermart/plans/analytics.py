@@ -245,17 +245,18 @@ def _revenue_by_customer(star: Star) -> DataFrame:
     ).select("customer_key", "first_name", "last_name", "total_revenue")
 
 
-_BEST_PRODUCTS = [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
+def _best_products() -> list[Column]:
+    return [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
 
 
 def top_products(star: Star, n: int = 5) -> DataFrame:
     """The ``n`` product names with the highest sales amount."""
-    return top_n(_revenue_by_name(star), _BEST_PRODUCTS, n)
+    return top_n(_revenue_by_name(star), _best_products(), n)
 
 
 def ranked_products(star: Star, n: int = 5) -> DataFrame:
     """The ``n`` best-selling product names with their rank."""
-    return ranked(_revenue_by_name(star), _BEST_PRODUCTS, n, "rank_products")
+    return ranked(_revenue_by_name(star), _best_products(), n, "rank_products")
 
 
 def bottom_products(star: Star, n: int = 5) -> DataFrame:

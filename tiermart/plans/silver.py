@@ -43,27 +43,39 @@ COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States
 RECENT_BIRTH_YEARS = 12
 
 
-def _stamped(df: DataFrame, table: str, as_of: dt.date) -> DataFrame:
+def _stamped(df: DataFrame, table: str, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     schema = SILVER[table]
     return df.withColumn("dwh_create_date", load_stamp(as_of)).select(
-        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep
     )
 
 
-def silver_customers(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Newest record per customer id, names trimmed, marital status and gender decoded."""
-    latest = keep_latest(
-        bronze,
-        keys=["cst_id"],
-        latest="cst_create_date",
-        tie_break=["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"],
-    )
+# Among rows of one customer id with the same create date, the first in the
+# order of these source columns wins.
+CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+
+
+def cleanse_customers(
+    latest: DataFrame, as_of: dt.date = DEFAULT_AS_OF, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Trim names and decode codes of customer rows that are already one per id.
+
+    ``keep`` names extra input columns to carry along after the silver columns.
+    """
     cleansed = (
         latest.transform(trim_columns, ["cst_firstname", "cst_lastname"])
         .transform(decode_codes, "cst_marital_status", MARITAL_STATUS)
         .transform(decode_codes, "cst_gndr", CRM_GENDER)
     )
-    return _stamped(cleansed, "crm_cust_info", as_of)
+    return _stamped(cleansed, "crm_cust_info", as_of, keep)
+
+
+def silver_customers(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Newest record per customer id, names trimmed, marital status and gender decoded."""
+    latest = keep_latest(
+        bronze, keys=["cst_id"], latest="cst_create_date", tie_break=CUSTOMER_TIE_BREAK
+    )
+    return cleanse_customers(latest, as_of)
 
 
 def silver_products(bronze: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
