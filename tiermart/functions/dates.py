@@ -22,10 +22,13 @@ def parse_int_date(c: ColumnOrName) -> Column:
     instead of failing the load.
     """
     c = col(c)
-    return F.when(
-        c.between(10_000_000, 99_999_999),
-        F.try_to_date(c.cast("string"), "yyyyMMdd"),
-    )
+    year = F.call_function("div", c, F.lit(10_000))
+    month = F.pmod(F.call_function("div", c, F.lit(100)), F.lit(100))
+    day = F.pmod(c, F.lit(100))
+    # Integer arithmetic only, no text formatting or parsing per value; an
+    # impossible day such as 31 April or month 13 gives NULL.
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(c.between(10_000_000, 99_999_999), midnight.cast("date"))
 
 
 def month_diff(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,11 +1,12 @@
 """Entry points: every job of the warehouse as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the six feeds as Parquet tables
-(``crm_cust_info.parquet`` and so on). Checks of raw and cleansed data are
-computed straight from the feeds. Analyses and reports read the published
-star of a warehouse that is loaded once per application and feed folder
-(see ``tiermart.warehouse.session``). Every function returns a DataFrame and
-leaves the action to the caller.
+(``crm_cust_info.parquet`` and so on). The warehouse of that folder is loaded
+once per application (see ``tiermart.warehouse.session``); silver queries,
+quality checks, analyses and reports then read its stored layers, as a data
+team queries its warehouse after a load. The column profile reads the raw
+feeds themselves. Every function returns a DataFrame and leaves the action
+to the caller; the pure plans behind them live in ``tiermart.plans``.
 """
 
 from __future__ import annotations
@@ -16,11 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.plans import analytics, reports
 from tiermart.plans import quality as checks
-from tiermart.plans.layers import bronze_rows, silver_sales_as_written as _silver_sales_as_written
-from tiermart.plans.layers import silver_table
 from tiermart.plans.silver import DEFAULT_AS_OF
-from tiermart.sources.conform import conform_feed
-from tiermart.sources.feeds import read_feed
+from tiermart.plans.silver import silver_sales as plan_silver_sales
 from tiermart.sources.profile import profile_tables
 from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads
@@ -35,8 +33,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text values over the 50-character limit, one row per feed row and column."""
-    rejects = [conform_feed(read_feed(spark, data_dir, n), n).rejects for n in FEEDS]
+    """Text values over the 50-character limit, one row per feed row and column.
+
+    These are the values the bronze load quarantined, feed by feed.
+    """
+    wh = loaded_warehouse(spark, data_dir)
+    rejects = [wh.table("quarantine", n) for n in FEEDS]
     out = rejects[0]
     for r in rejects[1:]:
         out = out.unionByName(r)
@@ -89,39 +91,44 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
 # ------------------------------------------------------------------ silver
 
 
+def _stored(spark: SparkSession, data_dir: str, layer: str, name: str, as_of: dt.date) -> DataFrame:
+    return loaded_warehouse(spark, data_dir, as_of).table(layer, name)
+
+
 def silver_customers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Cleansed customer master, one row per customer id."""
-    return silver_table(spark, data_dir, "crm_cust_info", as_of)
+    return _stored(spark, data_dir, "silver", "crm_cust_info", as_of)
 
 
 def silver_products(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Cleansed product versions with rebuilt validity."""
-    return silver_table(spark, data_dir, "crm_prd_info", as_of)
+    return _stored(spark, data_dir, "silver", "crm_prd_info", as_of)
 
 
 def silver_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Cleansed sales lines."""
-    return silver_table(spark, data_dir, "crm_sales_details", as_of)
+    return _stored(spark, data_dir, "silver", "crm_sales_details", as_of)
 
 
 def silver_sales_as_written(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Cleansed sales lines as the legacy load stores them."""
-    return _silver_sales_as_written(spark, data_dir, as_of)
+    """Cleansed sales lines as the legacy load stores them, from the stored bronze sales."""
+    bronze = _stored(spark, data_dir, "bronze", "crm_sales_details", as_of)
+    return plan_silver_sales(bronze, as_of, as_written=True)
 
 
 def silver_demographics(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Cleansed ERP demographics."""
-    return silver_table(spark, data_dir, "erp_cust_az12", as_of)
+    return _stored(spark, data_dir, "silver", "erp_cust_az12", as_of)
 
 
 def silver_locations(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Cleansed ERP locations."""
-    return silver_table(spark, data_dir, "erp_loc_a101", as_of)
+    return _stored(spark, data_dir, "silver", "erp_loc_a101", as_of)
 
 
 def silver_categories(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Category lookup with the load stamp."""
-    return silver_table(spark, data_dir, "erp_px_cat_g1v2", as_of)
+    return _stored(spark, data_dir, "silver", "erp_px_cat_g1v2", as_of)
 
 
 # -------------------------------------------------------------------- star
@@ -226,7 +233,7 @@ def report_products(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
 
 
 def _bronze(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return bronze_rows(spark, data_dir, name)
+    return _stored(spark, data_dir, "bronze", name, DEFAULT_AS_OF)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

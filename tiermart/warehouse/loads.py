@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.operators.ordering import bucket_count
 from tiermart.plans.quality import quality_report
 from tiermart.plans.reports import report_customers_sql, report_products_sql
 from tiermart.plans.silver import DEFAULT_AS_OF, SILVER_BUILDERS
@@ -51,9 +52,17 @@ def _record(wh: Warehouse, rows: list[tuple]) -> None:
 
 
 def _run(
-    wh: Warehouse, layer: str, names: tuple[str, ...], step: Callable[[str], int]
+    wh: Warehouse,
+    layer: str,
+    names: tuple[str, ...],
+    step: Callable[[str], int],
+    publish: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Run ``step`` per table in order; audit each; stop and raise at the first failure."""
+    """Run ``step`` per table in order, then ``publish``; audit each table.
+
+    At the first failure the audit is recorded and the error raised; nothing
+    of this run is published, so every table keeps its last good version.
+    """
     rows: list[tuple] = []
     for name in names:
         started = time.perf_counter()
@@ -64,10 +73,23 @@ def _run(
             _record(wh, rows)
             raise LoadError(f"{layer} load of {name} failed: {exc}", rows) from exc
         rows.append((layer, name, int(count), "ok", None, time.perf_counter() - started))
+    if publish is not None:
+        publish()
     _record(wh, rows)
     return _audit_frame(wh, rows)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a feed that arrives in fewer splits than the shuffle parallelism.
+
+    A small feed file can hold one row group, which Spark reads as one split;
+    without this every later layer would run it in a single task. A large feed
+    already arrives in many splits and is written as it is, without a shuffle.
+    """
+    target = bucket_count(df.sparkSession)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def load_bronze(wh: Warehouse, source_dir: str) -> DataFrame:
     """Reload the six feeds into bronze, quarantining rows with over-long text.
 
@@ -76,27 +98,27 @@ def load_bronze(wh: Warehouse, source_dir: str) -> DataFrame:
     the other rows are kept in the ``quarantine`` layer with their feed name.
     """
     wh.create_namespaces(LAYERS)
+    written: list[Written] = []
 
     def step(name: str) -> int:
         conformed = conform_feed(read_feed(wh.spark, source_dir, name), name)
-        rejects = wh.write("quarantine", name, conformed.rejects)
-        rows = wh.write("bronze", name, conformed.rows)
-        wh.publish([rows.entry(), rejects.entry()])
-        return rows.row_count
+        written.append(wh.write("quarantine", name, conformed.rejects))
+        written.append(wh.write("bronze", name, spread(conformed.rows)))
+        return written[-1].row_count
 
-    return _run(wh, "bronze", FEEDS, step)
+    return _run(wh, "bronze", FEEDS, step, lambda: wh.publish([w.entry() for w in written]))
 
 
 def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the six silver tables from the current bronze tables."""
+    """Rebuild the six silver tables from the current bronze tables; publish them together."""
+    written: list[Written] = []
 
     def step(name: str) -> int:
         built = SILVER_BUILDERS[name](wh.table("bronze", name), as_of)
-        written = wh.write("silver", name, built)
-        wh.publish([written.entry()])
-        return written.row_count
+        written.append(wh.write("silver", name, built))
+        return written[-1].row_count
 
-    return _run(wh, "silver", FEEDS, step)
+    return _run(wh, "silver", FEEDS, step, lambda: wh.publish([w.entry() for w in written]))
 
 
 def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -107,6 +129,7 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     published together; the report views then read the published star.
     """
     written: dict[str, Written] = {}
+    views: list[Entry] = []
 
     def silver(table: str) -> DataFrame:
         return wh.table("silver", table)
@@ -123,16 +146,18 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
                 wh.spark.read.parquet(written["dim_customers"].location),
             )
         else:
-            return _publish_view(wh, name, as_of)
+            views.append(_create_view(wh, name, as_of))
+            return views[-1].row_count
         written[name] = wh.write("gold", name, df)
         if name == STAR_TABLES[-1]:
             wh.publish([written[t].entry() for t in STAR_TABLES])
         return written[name].row_count
 
-    return _run(wh, "gold", STAR_TABLES + REPORT_VIEWS, step)
+    return _run(wh, "gold", STAR_TABLES + REPORT_VIEWS, step, lambda: wh.publish(views))
 
 
-def _publish_view(wh: Warehouse, name: str, as_of: dt.date) -> int:
+def _create_view(wh: Warehouse, name: str, as_of: dt.date) -> Entry:
+    """Create or replace a report view over the published star; count its rows."""
     tables = {t: wh.qualified("gold", t) for t in STAR_TABLES}
     if name == "report_customers":
         definition = report_customers_sql(as_of).format(
@@ -144,8 +169,7 @@ def _publish_view(wh: Warehouse, name: str, as_of: dt.date) -> int:
         )
     wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified('gold', name)} AS {definition}")
     rows = wh.spark.table(wh.qualified("gold", name)).count()
-    wh.publish([Entry("gold", name, "view", None, definition, rows)])
-    return rows
+    return Entry("gold", name, "view", None, definition, rows)
 
 
 def write_quality_report(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> Written:
