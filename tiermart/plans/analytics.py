@@ -320,18 +320,26 @@ def sales_by_month_label(star: Star) -> DataFrame:
     return _monthly(_dated(star), [month_label("order_date").alias("order_date")])
 
 
-def approx_customers_by_month(star: Star, relative_sd: float = 0.01) -> DataFrame:
-    """Monthly sales and units with a HyperLogLog++ estimate of distinct customers.
+# Register count exponent of the distinct-customer sketches: 2^14 registers,
+# a relative standard error near 0.8%.
+SKETCH_LG_K = 14
 
-    With ``relative_sd`` 0.01 an estimate strays by more than 5% only at five
-    standard deviations; small months are counted exactly by the sketch's
-    sparse mode. Sketches merge map-side, so the month with most lines costs
-    no more than any other.
+
+def approx_customers_by_month(star: Star, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Monthly sales and units with a sketch estimate of distinct ordering customers.
+
+    HLL sketches (Apache DataSketches) merge map-side like sums, so the month
+    with most lines costs no more than any other, and stored sketches can be
+    merged across months without rescanning lines. Small sets are counted
+    almost exactly; large ones stray by more than 5% only beyond six standard
+    errors at the default size.
     """
     return _dated(star).groupBy(first_of_month("order_date").alias("order_date")).agg(
         long_sum("sales_amount").alias("total_sales"),
         long_sum("quantity").alias("total_quantity"),
-        F.approx_count_distinct("customer_key", relative_sd).cast("long").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", lg_k)).cast("long").alias(
+            "approx_customers"
+        ),
     )
 
 

@@ -28,7 +28,13 @@ class CsvFeed:
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: StructType) -> CsvFeed:
-    """Read ``path`` (a file or folder of files) by position with ``schema``."""
+    """Read ``path`` (a file or folder of files) by position with ``schema``.
+
+    The parse is checkpointed once with every column, because Spark's CSV
+    reader only converts the columns a query asks for: without it, a bad
+    number in a column that a later query does not read, or a short line,
+    would pass as a good row.
+    """
     with_corrupt = StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
     parsed = (
         spark.read.schema(with_corrupt)
@@ -46,10 +52,11 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType) -> CsvFeed:
         .csv(path)
     )
     names = [f.name for f in schema.fields]
-    rows = parsed.filter(F.col(_CORRUPT).isNull()).select(*names)
-    malformed = parsed.filter(F.col(_CORRUPT).isNotNull()).select(
-        F.regexp_replace(F.col(_CORRUPT), "\r$", "").alias("line"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col(names[0]).alias(f"parsed_{names[0]}"),
+    checked = parsed.select(
+        *names, _CORRUPT, F.col("_metadata.file_path").alias("source_file")
+    ).checkpoint(eager=True)
+    rows = checked.filter(F.col(_CORRUPT).isNull()).select(*names)
+    malformed = checked.filter(F.col(_CORRUPT).isNotNull()).select(
+        F.regexp_replace(F.col(_CORRUPT), "\r$", "").alias("line"), "source_file"
     )
     return CsvFeed(rows, malformed)
