@@ -81,6 +81,11 @@ def warehouse_inventory(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return loads.inventory(loaded_warehouse(spark, data_dir, as_of))
 
 
+def load_audit(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every audit row recorded by the loads of this feed folder's warehouse."""
+    return loads.audit_log(loaded_warehouse(spark, data_dir, as_of))
+
+
 def quality_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write the quality report beside gold and return it."""
     wh = loaded_warehouse(spark, data_dir, as_of)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,28 +52,40 @@ def _record(wh: Warehouse, rows: list[tuple]) -> None:
         ).parquet(f"{wh.root}/_audit")
 
 
+def _timed_step(layer: str, name: str, step: Callable[[str], int]) -> tuple:
+    started = time.perf_counter()
+    try:
+        count = step(name)
+    except Exception as exc:
+        return (layer, name, None, "failed", str(exc), time.perf_counter() - started), exc
+    return (layer, name, int(count), "ok", None, time.perf_counter() - started), None
+
+
 def _run(
     wh: Warehouse,
     layer: str,
-    names: tuple[str, ...],
+    stages: tuple[tuple[str, ...], ...],
     step: Callable[[str], int],
     publish: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Run ``step`` per table in order, then ``publish``; audit each table.
+    """Run ``step`` for every table, stage by stage, then ``publish``; audit each table.
 
-    At the first failure the audit is recorded and the error raised; nothing
-    of this run is published, so every table keeps its last good version.
+    Tables of one stage are independent and load concurrently: their Spark
+    jobs share the cluster instead of queueing behind each other. At the
+    first failed stage the audit is recorded and the first error raised;
+    later stages do not run and nothing of this run is published, so every
+    table keeps its last good version.
     """
     rows: list[tuple] = []
-    for name in names:
-        started = time.perf_counter()
-        try:
-            count = step(name)
-        except Exception as exc:
-            rows.append((layer, name, None, "failed", str(exc), time.perf_counter() - started))
+    for stage in stages:
+        with ThreadPoolExecutor(max_workers=len(stage)) as pool:
+            results = list(pool.map(lambda n: _timed_step(layer, n, step), stage))
+        rows.extend(row for row, _ in results)
+        failures = [(row, exc) for row, exc in results if exc is not None]
+        if failures:
+            row, exc = failures[0]
             _record(wh, rows)
-            raise LoadError(f"{layer} load of {name} failed: {exc}", rows) from exc
-        rows.append((layer, name, int(count), "ok", None, time.perf_counter() - started))
+            raise LoadError(f"{layer} load of {row[1]} failed: {exc}", rows) from exc
     if publish is not None:
         publish()
     _record(wh, rows)
@@ -98,27 +111,31 @@ def load_bronze(wh: Warehouse, source_dir: str) -> DataFrame:
     the other rows are kept in the ``quarantine`` layer with their feed name.
     """
     wh.create_namespaces(LAYERS)
-    written: list[Written] = []
+    written: dict[str, tuple[Written, Written]] = {}
 
     def step(name: str) -> int:
         conformed = conform_feed(read_feed(wh.spark, source_dir, name), name)
-        written.append(wh.write("quarantine", name, conformed.rejects))
-        written.append(wh.write("bronze", name, spread(conformed.rows)))
-        return written[-1].row_count
+        rejects = wh.write("quarantine", name, conformed.rejects)
+        rows = wh.write("bronze", name, spread(conformed.rows))
+        written[name] = (rows, rejects)
+        return rows.row_count
 
-    return _run(wh, "bronze", FEEDS, step, lambda: wh.publish([w.entry() for w in written]))
+    def publish() -> None:
+        wh.publish([w.entry() for name in FEEDS for w in written[name]])
+
+    return _run(wh, "bronze", (FEEDS,), step, publish)
 
 
 def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the six silver tables from the current bronze tables; publish them together."""
-    written: list[Written] = []
+    written: dict[str, Written] = {}
 
     def step(name: str) -> int:
         built = SILVER_BUILDERS[name](wh.table("bronze", name), as_of)
-        written.append(wh.write("silver", name, built))
-        return written[-1].row_count
+        written[name] = wh.write("silver", name, built)
+        return written[name].row_count
 
-    return _run(wh, "silver", FEEDS, step, lambda: wh.publish([w.entry() for w in written]))
+    return _run(wh, "silver", (FEEDS,), step, lambda: wh.publish([written[n].entry() for n in FEEDS]))
 
 
 def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -129,7 +146,7 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     published together; the report views then read the published star.
     """
     written: dict[str, Written] = {}
-    views: list[Entry] = []
+    views: dict[str, Entry] = {}
 
     def silver(table: str) -> DataFrame:
         return wh.table("silver", table)
@@ -146,14 +163,15 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
                 wh.spark.read.parquet(written["dim_customers"].location),
             )
         else:
-            views.append(_create_view(wh, name, as_of))
-            return views[-1].row_count
+            views[name] = _create_view(wh, name, as_of)
+            return views[name].row_count
         written[name] = wh.write("gold", name, df)
         if name == STAR_TABLES[-1]:
             wh.publish([written[t].entry() for t in STAR_TABLES])
         return written[name].row_count
 
-    return _run(wh, "gold", STAR_TABLES + REPORT_VIEWS, step, lambda: wh.publish(views))
+    stages = (STAR_TABLES[:2], STAR_TABLES[2:], REPORT_VIEWS)
+    return _run(wh, "gold", stages, step, lambda: wh.publish([views[v] for v in REPORT_VIEWS]))
 
 
 def _create_view(wh: Warehouse, name: str, as_of: dt.date) -> Entry:
@@ -195,6 +213,11 @@ def refresh(wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> D
     return bronze.unionByName(silver).unionByName(gold)
 
 
+def audit_log(wh: Warehouse) -> DataFrame:
+    """Every audit row the loads of this warehouse recorded, with the time it was recorded."""
+    return wh.spark.read.parquet(f"{wh.root}/_audit")
+
+
 def inventory(wh: Warehouse) -> DataFrame:
     """Every current table and view of bronze, silver and gold with its kind and row count."""
     rows = [(e.layer, e.table_name, e.kind, e.row_count) for e in wh.entries(LAYERS)]
