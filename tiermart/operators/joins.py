@@ -62,11 +62,15 @@ def left_lookup(
     dim_key: str,
     take: Sequence[str],
     max_broadcast_rows: int | None = None,
+    key_counts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left join: every ``probe`` row with ``take`` columns of every matching ``dim`` row.
 
     Rows without a match keep NULLs; repeated dimension keys multiply rows, as
     a relational left join does. Output columns: ``probe``'s, then ``take``.
+    ``key_counts_from`` is a cheaper frame holding the same ``probe_key``
+    values (such as the input of an earlier lookup) to find heavy keys in;
+    it only sizes the salting, so the result never depends on it.
     """
     spark = probe.sparkSession
     lookup = dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(c) for c in take])
@@ -79,7 +83,7 @@ def left_lookup(
         return joined.select(out)
 
     hot = heavy_keys(
-        probe,
+        key_counts_from if key_counts_from is not None else probe,
         probe_key,
         _setting(spark, "skew.hotKeys", DEFAULT_HOT_KEYS),
         _setting(spark, "skew.rowsPerSalt", DEFAULT_ROWS_PER_SALT),

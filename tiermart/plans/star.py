@@ -44,7 +44,7 @@ def enriched_customers(
     demo = demographics.select(join_key("cid").alias("__dk"), "bdate", F.col("gen").alias("erp_gen"))
     loc = locations.select(join_key("cid").alias("__lk"), "cntry")
     with_demo = left_lookup(base, demo, "__k", "__dk", ["bdate", "erp_gen"])
-    return left_lookup(with_demo, loc, "__k", "__lk", ["cntry"]).drop("__k")
+    return left_lookup(with_demo, loc, "__k", "__lk", ["cntry"], key_counts_from=base).drop("__k")
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -102,7 +102,9 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     product or customer keys are salted so no task takes a whole hot key.
     """
     with_product = lookup_keys(sales, products, "sls_prd_key", "product_number", "product_key")
-    with_both = lookup_keys(with_product, customers, "sls_cust_id", "customer_id", "customer_key")
+    with_both = lookup_keys(
+        with_product, customers, "sls_cust_id", "customer_id", "customer_key", key_counts_from=sales
+    )
     return _typed(
         with_both.select(
             F.col("sls_ord_num").alias("order_number"),
