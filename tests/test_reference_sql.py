@@ -75,6 +75,7 @@ CASES = {
         jobs.yearly_product_performance_as_written, A.YEARLY_PRODUCT_PERFORMANCE_AS_WRITTEN_SQL
     ),
     "category_share": (jobs.category_share, A.CATEGORY_SHARE_SQL),
+    "sales_by_category_month": (jobs.sales_by_category_month, A.SALES_BY_CATEGORY_MONTH_SQL),
     "cost_segments": (jobs.cost_segments, A.COST_SEGMENTS_SQL),
     "customer_segments": (jobs.customer_segments, A.CUSTOMER_SEGMENTS_SQL),
     "check_primary_key": (jobs.check_primary_key, Q.CHECK_PRIMARY_KEY_SQL),

@@ -199,6 +199,7 @@ approx_customers_by_month = _over_star(analytics.approx_customers_by_month)
 cumulative_sales = _over_star(analytics.cumulative_sales)
 yearly_product_performance = _over_star(analytics.yearly_product_performance)
 category_share = _over_star(analytics.category_share)
+sales_by_category_month = _over_star(analytics.sales_by_category_month)
 cost_segments = _over_star(analytics.cost_segments)
 customer_segments = _over_star(analytics.customer_segments)
 check_foreign_keys = _over_star(checks.missing_dimensions)

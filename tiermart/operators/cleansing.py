@@ -18,6 +18,7 @@ from tiermart.functions import (
     UNKNOWN,
     decode,
     int_div,
+    load_stamp,
     parse_int_date,
     remove_all,
     standardize,
@@ -46,6 +47,11 @@ def _descending_key(df: DataFrame, column: str) -> Column:
     return -c
 
 
+def stamp_load_time(df: DataFrame, at: dt.date, column: str = "dwh_create_date") -> DataFrame:
+    """Add the load stamp: midnight of ``at`` as a timestamp without time zone."""
+    return df.withColumn(column, load_stamp(at))
+
+
 def keep_latest(
     df: DataFrame, keys: Sequence[str], latest: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:

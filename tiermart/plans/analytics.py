@@ -364,6 +364,27 @@ def cumulative_sales(star: Star) -> DataFrame:
     )
 
 
+def sales_by_category_month(star: Star) -> DataFrame:
+    """Monthly sales, units, lines and distinct customers per product category.
+
+    Dated lines only; lines without a product and products without a category
+    form the NULL category. Category names are attached through the
+    size-checked lookup, so a large product dimension is never broadcast
+    blindly and a heavy product never sits in one task.
+    """
+    dated = _dated(star).select(
+        first_of_month("order_date").alias("order_month"),
+        "product_key", "customer_key", "sales_amount", "quantity",
+    )
+    with_category = with_attributes(dated, star.dim_products, "product_key", ["product_categories"])
+    return with_category.groupBy("order_month", "product_categories").agg(
+        long_sum("sales_amount").alias("total_sales"),
+        long_sum("quantity").alias("total_quantity"),
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_distinct("customer_key").alias("total_customers"),
+    )
+
+
 def _change(diff: Column, up: str, down: str, flat: str) -> Column:
     return F.when(diff > 0, F.lit(up)).when(diff < 0, F.lit(down)).otherwise(F.lit(flat))
 

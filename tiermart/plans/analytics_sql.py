@@ -286,3 +286,12 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_date,
        count(DISTINCT customer_key) AS approx_customers
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
 """)
+
+SALES_BY_CATEGORY_MONTH_SQL = over_star(f"""
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, p.product_categories,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       count(*) AS total_lines,
+       count(DISTINCT f.customer_key) AS total_customers
+{_WITH_PRODUCT} WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+""")

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.functions import load_stamp
 from tiermart.operators.cleansing import (
     close_validity_ranges,
     decode_codes,
@@ -23,6 +22,7 @@ from tiermart.operators.cleansing import (
     parse_int_dates,
     repair_sales,
     split_composite_key,
+    stamp_load_time,
     standardize_values,
     strip_prefix,
     strip_separator,
@@ -45,7 +45,7 @@ RECENT_BIRTH_YEARS = 12
 
 def _stamped(df: DataFrame, table: str, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     schema = SILVER[table]
-    return df.withColumn("dwh_create_date", load_stamp(as_of)).select(
+    return stamp_load_time(df, as_of).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep
     )
 

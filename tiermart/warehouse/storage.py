@@ -175,3 +175,14 @@ class Warehouse:
             self.spark.catalog.refreshTable(name)
         else:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{entry.location}'")
+
+
+def full_refresh(wh: Warehouse, layer: str, table_name: str, df: DataFrame) -> Written:
+    """Replace a table's contents with ``df``: write a new version, then publish it.
+
+    Repeatable: running it again with the same input leaves the same contents,
+    and a failed write leaves the previous version current.
+    """
+    written = wh.write(layer, table_name, df)
+    wh.publish([written.entry()])
+    return written
