@@ -25,7 +25,7 @@ from tiermart.plans.star import dim_customers, dim_products, fact_sales
 from tiermart.sources.conform import conform_feed
 from tiermart.sources.feeds import read_feed
 from tiermart.sources.schemas import AUDIT, FEEDS
-from tiermart.warehouse.storage import Entry, Warehouse, Written
+from tiermart.warehouse.storage import Entry, Warehouse, Written, full_refresh
 
 LAYERS = ("bronze", "silver", "gold")
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -194,9 +194,7 @@ def write_quality_report(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> Writt
     """Run the six quality checks on the current tables; store the report beside gold."""
     bronze = {name: wh.table("bronze", name) for name in FEEDS}
     report = quality_report(bronze, wh.table("silver", "crm_sales_details"), as_of)
-    written = wh.write("quality", "quality_report", report)
-    wh.publish([written.entry()])
-    return written
+    return full_refresh(wh, "quality", "quality_report", report)
 
 
 def refresh(wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
