@@ -71,6 +71,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = namespace_prefix
         self._current: dict[tuple[str, str], Entry] = {}
+        self._frames: dict[str, DataFrame] = {}
         self._restore()
 
     # ------------------------------------------------------------ catalog log
@@ -131,7 +132,11 @@ class Warehouse:
             raise KeyError(f"{layer}.{table_name} has not been published under {self.root}") from None
         if entry.kind == "view":
             return self.spark.table(self.qualified(layer, table_name))
-        return self.spark.read.parquet(entry.location)
+        # A version folder never changes once written, so its file listing and
+        # schema are resolved once and the frame is reused.
+        if entry.location not in self._frames:
+            self._frames[entry.location] = self.spark.read.parquet(entry.location)
+        return self._frames[entry.location]
 
     # ------------------------------------------------------------- writing
 
