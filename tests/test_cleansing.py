@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tiermart.functions import month_diff, parse_int_date, percent_text
 from tiermart.operators import cleansing as C
