@@ -35,10 +35,10 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text values over the 50-character limit, one row per feed row and column.
 
-    These are the values the bronze load quarantined, feed by feed.
+    These are the values of the rows the bronze load quarantined, feed by feed.
     """
     wh = loaded_warehouse(spark, data_dir)
-    rejects = [wh.table("quarantine", n) for n in FEEDS]
+    rejects = [loads.quarantined_values(wh, n) for n in FEEDS]
     out = rejects[0]
     for r in rejects[1:]:
         out = out.unionByName(r)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiermart.operators.ordering import bucket_count
@@ -22,9 +23,9 @@ from tiermart.plans.quality import quality_report
 from tiermart.plans.reports import report_customers_sql, report_products_sql
 from tiermart.plans.silver import DEFAULT_AS_OF, SILVER_BUILDERS
 from tiermart.plans.star import dim_customers, dim_products, fact_sales
-from tiermart.sources.conform import conform_feed
+from tiermart.sources.conform import conform_feed, fits
 from tiermart.sources.feeds import read_feed
-from tiermart.sources.schemas import AUDIT, FEEDS
+from tiermart.sources.schemas import AUDIT, BRONZE, FEEDS
 from tiermart.warehouse.storage import Entry, Warehouse, Written, full_refresh
 
 LAYERS = ("bronze", "silver", "gold")
@@ -103,22 +104,52 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+CONFORMS = "__conforms"
+
+
+def _write_feed(wh: Warehouse, name: str, feed: DataFrame) -> tuple[Written, Written]:
+    """One pass over a feed: conforming rows to bronze, misfit rows to quarantine.
+
+    The typed feed is written once, partitioned by whether the row meets the
+    contract, and both sides are counted during that write; the bronze table
+    and the quarantine table are the two partition folders. An empty side
+    still gets an empty table with the feed schema.
+    """
+    started = time.perf_counter()
+    schema = BRONZE[name]
+    location = wh.new_location("bronze", name)
+    counted = Observation(f"conform_{name}_{uuid.uuid4().hex[:6]}")
+    flagged = spread(feed.withColumn(CONFORMS, fits(schema)))
+    flagged.observe(
+        counted,
+        F.count_if(F.col(CONFORMS)).alias("ok"),
+        F.count_if(~F.col(CONFORMS)).alias("bad"),
+    ).write.partitionBy(CONFORMS).parquet(location)
+    seconds = time.perf_counter() - started
+    sides = []
+    for layer, flag, key in (("bronze", "true", "ok"), ("quarantine", "false", "bad")):
+        folder = f"{location}/{CONFORMS}={flag}"
+        rows = int(counted.get[key] or 0)
+        if rows == 0:
+            wh.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+        sides.append(Written(layer, name, folder, rows, seconds))
+    return sides[0], sides[1]
+
+
 def load_bronze(wh: Warehouse, source_dir: str) -> DataFrame:
     """Reload the six feeds into bronze, quarantining rows with over-long text.
 
     Creates the bronze, silver and gold namespaces when missing. Each bronze
-    table is replaced whole by its conforming rows; the offending values of
-    the other rows are kept in the ``quarantine`` layer with their feed name.
+    table is replaced whole by its conforming rows; the other rows are kept
+    whole in the ``quarantine`` layer under their feed name. Each feed is read
+    once.
     """
     wh.create_namespaces(LAYERS)
     written: dict[str, tuple[Written, Written]] = {}
 
     def step(name: str) -> int:
-        conformed = conform_feed(read_feed(wh.spark, source_dir, name), name)
-        rejects = wh.write("quarantine", name, conformed.rejects)
-        rows = wh.write("bronze", name, spread(conformed.rows))
-        written[name] = (rows, rejects)
-        return rows.row_count
+        written[name] = _write_feed(wh, name, read_feed(wh.spark, source_dir, name))
+        return written[name][0].row_count
 
     def publish() -> None:
         wh.publish([w.entry() for name in FEEDS for w in written[name]])
@@ -126,6 +157,11 @@ def load_bronze(wh: Warehouse, source_dir: str) -> DataFrame:
     return _run(wh, "bronze", (FEEDS,), step, publish)
 
 
+def quarantined_values(wh: Warehouse, name: str) -> DataFrame:
+    """The over-long text values of the rows the bronze load quarantined for feed ``name``."""
+    return conform_feed(wh.table("quarantine", name), name).rejects
+
+
 def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the six silver tables from the current bronze tables; publish them together."""
     written: dict[str, Written] = {}
