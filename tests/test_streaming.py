@@ -48,5 +48,6 @@ def test_customer_merge_is_order_independent(spark, tiny_dir, scratch):
     expected = _rows(silver_table(spark, tiny_dir, "crm_cust_info"))
     assert _rows(read_customer_table(spark, f"{scratch}/a")) == expected
     assert _rows(read_customer_table(spark, f"{scratch}/b")) == expected
-    merge_customers(spark, f"{scratch}/a", parts.filter(F.col("__part") == 1).drop("__part"), buckets=4)
+    # Replaying a batch, even with another bucket setting, changes nothing.
+    merge_customers(spark, f"{scratch}/a", parts.filter(F.col("__part") == 1).drop("__part"), buckets=7)
     assert _rows(read_customer_table(spark, f"{scratch}/a")) == expected

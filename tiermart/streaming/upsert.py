@@ -53,6 +53,22 @@ def _as_stored(winners: DataFrame, as_of: dt.date, buckets: int) -> DataFrame:
     return cleansed.withColumn(BUCKET, _bucket(buckets))
 
 
+def _bucket_count(spark: SparkSession, table_dir: str, requested: int | None) -> int:
+    """The table's bucket count, fixed when the table is created.
+
+    It is kept in ``_bucketing`` beside the data (Spark skips folders starting
+    with ``_`` when it reads the table), so a later merge with another session
+    setting still sends each id to the bucket that holds it.
+    """
+    path = f"{table_dir.rstrip('/')}/_bucketing"
+    try:
+        return int(spark.read.parquet(path).first()["buckets"])
+    except AnalysisException:
+        n = requested or bucket_count(spark)
+        spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.parquet(path)
+        return n
+
+
 def read_customer_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged silver customer table, in the silver schema."""
     return spark.read.parquet(table_dir).select(*SILVER[CUSTOMERS].names)
@@ -68,9 +84,10 @@ def merge_customers(
     """Merge one batch of feed rows into the table at ``table_dir`` (created on first use).
 
     Rows with a NULL id or over-long text are skipped. Only the buckets that
-    the batch touches are read and rewritten.
+    the batch touches are read and rewritten. ``buckets`` applies when the
+    table is created; later merges keep the table's own count.
     """
-    n = buckets or bucket_count(spark)
+    n = _bucket_count(spark, table_dir, buckets)
     rows = batch.select(*BRONZE[CUSTOMERS].names).filter(fits(BRONZE[CUSTOMERS]))
     incoming = keep_latest(rows, ["cst_id"], "cst_create_date", TIE_BREAK).withColumn(BUCKET, _bucket(n))
     touched = incoming.select(BUCKET).distinct()
