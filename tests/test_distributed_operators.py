@@ -24,7 +24,7 @@ def test_row_number_is_dense_and_ordered_for_any_bucket_count(spark):
         return (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or "", r[2])
 
     expected = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=key))}
-    for buckets in (1, 3, 8, 50):
+    for buckets in (None, 1, 3, 8, 50):
         got = {r.id: r.n for r in with_row_number(df, order, "n", buckets).collect()}
         assert got == expected
 

@@ -47,8 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Number of range buckets: the session's shuffle parallelism."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """The cluster's task slots: how many parts keep every core busy."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def with_row_number(
@@ -62,9 +62,12 @@ def with_row_number(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = buckets or bucket_count(spark)
     columns = df.columns
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range buckets
+    # from the data; coalescing keeps adjacent ranges together, so bucket
+    # order stays the global order.
+    ranged = (df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.select(
         *columns,
         F.spark_partition_id().alias(_BUCKET),

@@ -94,7 +94,7 @@ def _run(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a feed that arrives in fewer splits than the shuffle parallelism.
+    """Rebalance a feed that arrives in fewer splits than the cluster has task slots.
 
     A small feed file can hold one row group, which Spark reads as one split;
     without this every later layer would run it in a single task. A large feed
