@@ -23,11 +23,20 @@ def per_key(fact: DataFrame, key: str, aggregates: Mapping[str, Column]) -> Data
 
 
 def with_attributes(
-    partials: DataFrame, dim: DataFrame, key: str, attributes: Sequence[str]
+    partials: DataFrame,
+    dim: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    dim_rows: int | None = None,
 ) -> DataFrame:
-    """Attach dimension ``attributes`` to per-key rows; unmatched keys get NULLs."""
-    return left_lookup(partials, dim.select(F.col(key).alias("__key"), *attributes), key, "__key",
-                       list(attributes))
+    """Attach dimension ``attributes`` to per-key rows; unmatched keys get NULLs.
+
+    ``dim_rows``, when known, is the dimension's row count (see ``left_lookup``).
+    """
+    return left_lookup(
+        partials, dim.select(F.col(key).alias("__key"), *attributes), key, "__key",
+        list(attributes), dim_rows=dim_rows,
+    )
 
 
 def magnitude(
@@ -36,6 +45,7 @@ def magnitude(
     key: str,
     by: Sequence[str],
     measures: Mapping[str, tuple[Column, Column]],
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Additive measures of fact lines grouped by dimension attributes ``by``.
 
@@ -44,7 +54,7 @@ def magnitude(
     dimension row fall into the group whose attributes are NULL.
     """
     partials = per_key(fact, key, {name: partial for name, (partial, _) in measures.items()})
-    attributed = with_attributes(partials, dim, key, [c for c in by if c != key])
+    attributed = with_attributes(partials, dim, key, [c for c in by if c != key], dim_rows)
     return attributed.groupBy(*by).agg(
         *[merge.alias(name) for name, (_, merge) in measures.items()]
     )

@@ -63,6 +63,7 @@ def left_lookup(
     take: Sequence[str],
     max_broadcast_rows: int | None = None,
     key_counts_from: DataFrame | None = None,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Left join: every ``probe`` row with ``take`` columns of every matching ``dim`` row.
 
@@ -71,6 +72,8 @@ def left_lookup(
     ``key_counts_from`` is a cheaper frame holding the same ``probe_key``
     values (such as the input of an earlier lookup) to find heavy keys in;
     it only sizes the salting, so the result never depends on it.
+    ``dim_rows`` is the dimension's row count when it is already known (a
+    published table records it); it replaces the bounded counting job.
     """
     spark = probe.sparkSession
     lookup = dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(c) for c in take])
@@ -78,7 +81,8 @@ def left_lookup(
         spark, "broadcast.maxRows", DEFAULT_BROADCAST_ROWS
     )
     out = [*[F.col(c) for c in probe.columns], *[F.col(c) for c in take]]
-    if has_at_most(lookup, limit):
+    small = dim_rows <= limit if dim_rows is not None else has_at_most(lookup, limit)
+    if small:
         joined = probe.join(F.broadcast(lookup), F.col(probe_key) == F.col("__dim_key"), "left")
         return joined.select(out)
 

@@ -43,10 +43,13 @@ def lookup_keys(
     key: str,
     max_broadcast_rows: int | None = None,
     key_counts_from: DataFrame | None = None,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Attach the dimension's surrogate ``key`` to each fact row.
 
     Unmatched rows stay, with a NULL key; repeated natural keys in the
     dimension multiply rows. Heavy natural keys are salted (see ``left_lookup``).
     """
-    return left_lookup(fact, dim, fact_key, dim_key, [key], max_broadcast_rows, key_counts_from)
+    return left_lookup(
+        fact, dim, fact_key, dim_key, [key], max_broadcast_rows, key_counts_from, dim_rows
+    )

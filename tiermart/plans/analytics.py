@@ -161,11 +161,13 @@ def customer_age_range(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def _by_product(star: Star, by: list[str], measures) -> DataFrame:
-    return magnitude(star.fact_sales, star.dim_products, "product_key", by, measures)
+    return magnitude(star.fact_sales, star.dim_products, "product_key", by, measures, star.product_rows)
 
 
 def _by_customer(star: Star, by: list[str], measures) -> DataFrame:
-    return magnitude(star.fact_sales, star.dim_customers, "customer_key", by, measures)
+    return magnitude(
+        star.fact_sales, star.dim_customers, "customer_key", by, measures, star.customer_rows
+    )
 
 
 def quantity_by_product(star: Star, as_written: bool = False) -> DataFrame:
@@ -276,7 +278,9 @@ def fewest_order_customers(star: Star, n: int = 3) -> DataFrame:
     orders = per_key(
         star.fact_sales, "customer_key", {"total_orders": F.count_distinct("order_number")}
     )
-    named = with_attributes(orders, star.dim_customers, "customer_key", ["first_name", "last_name"])
+    named = with_attributes(
+        orders, star.dim_customers, "customer_key", ["first_name", "last_name"], star.customer_rows
+    )
     order = [F.col("total_orders").asc_nulls_first(), F.col("customer_key").asc_nulls_first()]
     return top_n(
         named.select(
@@ -376,7 +380,9 @@ def sales_by_category_month(star: Star) -> DataFrame:
         first_of_month("order_date").alias("order_month"),
         "product_key", "customer_key", "sales_amount", "quantity",
     )
-    with_category = with_attributes(dated, star.dim_products, "product_key", ["product_categories"])
+    with_category = with_attributes(
+        dated, star.dim_products, "product_key", ["product_categories"], star.product_rows
+    )
     return with_category.groupBy("order_month", "product_categories").agg(
         long_sum("sales_amount").alias("total_sales"),
         long_sum("quantity").alias("total_quantity"),
@@ -400,7 +406,9 @@ def yearly_product_performance(star: Star, as_written: bool = False) -> DataFram
     per_product_year = dated.groupBy("product_key", "order_year").agg(
         long_sum("sales_amount").alias("current_sales")
     )
-    named = with_attributes(per_product_year, star.dim_products, "product_key", ["product_name"])
+    named = with_attributes(
+        per_product_year, star.dim_products, "product_key", ["product_name"], star.product_rows
+    )
     yearly = named.groupBy("order_year", "product_name").agg(
         F.sum("current_sales").alias("current_sales")
     )

@@ -25,6 +25,9 @@ class Star:
     fact_sales: DataFrame
     dim_customers: DataFrame
     dim_products: DataFrame
+    # Row counts of the dimensions when known (published tables record them).
+    customer_rows: int | None = None
+    product_rows: int | None = None
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
@@ -95,15 +98,25 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return _typed(surrogate_key(rows, "product_key", order), "dim_products")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
+) -> DataFrame:
     """Sales lines with both surrogate keys.
 
     Products join their current version whatever the order date. Heavy
     product or customer keys are salted so no task takes a whole hot key.
+    Known dimension row counts spare the size checks.
     """
-    with_product = lookup_keys(sales, products, "sls_prd_key", "product_number", "product_key")
+    with_product = lookup_keys(
+        sales, products, "sls_prd_key", "product_number", "product_key", dim_rows=product_rows
+    )
     with_both = lookup_keys(
-        with_product, customers, "sls_cust_id", "customer_id", "customer_key", key_counts_from=sales
+        with_product, customers, "sls_cust_id", "customer_id", "customer_key",
+        key_counts_from=sales, dim_rows=customer_rows,
     )
     return _typed(
         with_both.select(

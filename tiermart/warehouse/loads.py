@@ -197,6 +197,8 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
                 silver("crm_sales_details"),
                 wh.spark.read.parquet(written["dim_products"].location),
                 wh.spark.read.parquet(written["dim_customers"].location),
+                product_rows=written["dim_products"].row_count,
+                customer_rows=written["dim_customers"].row_count,
             )
         else:
             views[name] = _create_view(wh, name, as_of)

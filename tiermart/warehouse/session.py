@@ -63,4 +63,6 @@ def published_star(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAUL
         fact_sales=wh.table("gold", "fact_sales"),
         dim_customers=wh.table("gold", "dim_customers"),
         dim_products=wh.table("gold", "dim_products"),
+        customer_rows=wh.row_count("gold", "dim_customers"),
+        product_rows=wh.row_count("gold", "dim_products"),
     )

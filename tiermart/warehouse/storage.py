@@ -122,6 +122,10 @@ class Warehouse:
     def has(self, layer: str, table_name: str) -> bool:
         return (layer, table_name) in self._current
 
+    def row_count(self, layer: str, table_name: str) -> int:
+        """Rows of the current version, as counted when it was written."""
+        return self._current[(layer, table_name)].row_count
+
     # ------------------------------------------------------------- reading
 
     def table(self, layer: str, table_name: str) -> DataFrame:
