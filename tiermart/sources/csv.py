@@ -16,8 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tiermart.sources.schemas import BRONZE
+
 _CORRUPT = "_malformed_line"
 
+# Where each feed's file lies in a drop folder, as the source systems deliver them.
+CSV_FEED_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/cust_az12.csv",
+    "erp_loc_a101": "source_erp/loc_a101.csv",
+    "erp_px_cat_g1v2": "source_erp/px_cat_g1v2.csv",
+}
+
 
 @dataclass(frozen=True)
 class CsvFeed:
@@ -60,3 +72,14 @@ def csv_ingest(spark: SparkSession, path: str, schema: StructType) -> CsvFeed:
         F.regexp_replace(F.col(_CORRUPT), "\r$", "").alias("line"), "source_file"
     )
     return CsvFeed(rows, malformed)
+
+
+def case_insensitive(path: str) -> str:
+    """A file-system glob matching ``path`` whatever the case of its letters."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in path)
+
+
+def read_csv_feed(spark: SparkSession, drop_dir: str, name: str) -> CsvFeed:
+    """Feed ``name`` from a CSV drop folder; its file name is matched ignoring case."""
+    path = f"{drop_dir.rstrip('/')}/{case_insensitive(CSV_FEED_FILES[name])}"
+    return csv_ingest(spark, path, BRONZE[name])

@@ -24,6 +24,7 @@ from tiermart.plans.reports import report_customers_sql, report_products_sql
 from tiermart.plans.silver import DEFAULT_AS_OF, SILVER_BUILDERS
 from tiermart.plans.star import dim_customers, dim_products, fact_sales
 from tiermart.sources.conform import conform_feed, fits
+from tiermart.sources.csv import read_csv_feed
 from tiermart.sources.feeds import read_feed
 from tiermart.sources.schemas import AUDIT, BRONZE, FEEDS
 from tiermart.warehouse.storage import Entry, Warehouse, Written, full_refresh
@@ -136,19 +137,28 @@ def _write_feed(wh: Warehouse, name: str, feed: DataFrame) -> tuple[Written, Wri
     return sides[0], sides[1]
 
 
-def load_bronze(wh: Warehouse, source_dir: str) -> DataFrame:
+def load_bronze(wh: Warehouse, source_dir: str, source_format: str = "parquet") -> DataFrame:
     """Reload the six feeds into bronze, quarantining rows with over-long text.
 
     Creates the bronze, silver and gold namespaces when missing. Each bronze
     table is replaced whole by its conforming rows; the other rows are kept
     whole in the ``quarantine`` layer under their feed name. Each feed is read
-    once.
+    once. ``source_format="csv"`` reads a drop folder of CSV files instead of
+    Parquet tables; their malformed lines are quarantined as
+    ``<feed>_malformed`` with their text.
     """
+    if source_format not in ("parquet", "csv"):
+        raise ValueError(f"unsupported feed format {source_format!r}")
     wh.create_namespaces(LAYERS)
-    written: dict[str, tuple[Written, Written]] = {}
+    written: dict[str, list[Written]] = {}
 
     def step(name: str) -> int:
-        written[name] = _write_feed(wh, name, read_feed(wh.spark, source_dir, name))
+        if source_format == "csv":
+            feed = read_csv_feed(wh.spark, source_dir, name)
+            malformed = wh.write("quarantine", f"{name}_malformed", feed.malformed)
+            written[name] = [*_write_feed(wh, name, feed.rows), malformed]
+        else:
+            written[name] = list(_write_feed(wh, name, read_feed(wh.spark, source_dir, name)))
         return written[name][0].row_count
 
     def publish() -> None:
@@ -235,14 +245,16 @@ def write_quality_report(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> Writt
     return full_refresh(wh, "quality", "quality_report", report)
 
 
-def refresh(wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def refresh(
+    wh: Warehouse, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, source_format: str = "parquet"
+) -> DataFrame:
     """Bronze, silver and gold loads in dependency order, then the quality report.
 
     Returns the 17 audit rows of the three loads. A failed layer stops the
     later ones. Every table is replaced whole, so rerunning after a stop at
     any point ends with the same tables and audit rows (apart from seconds).
     """
-    bronze = load_bronze(wh, source_dir)
+    bronze = load_bronze(wh, source_dir, source_format)
     silver = load_silver(wh, as_of)
     gold = load_gold(wh, as_of)
     write_quality_report(wh, as_of)
