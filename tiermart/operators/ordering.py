@@ -14,6 +14,7 @@ holds a large share of all rows across every task.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,16 +32,22 @@ _PARTITION_SHIFT = 1 << 33
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``; jobs never invent a
-    machine-local folder of their own.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode
+    session, whose executors share the driver's machine, gets a fresh local
+    folder when the setting is missing; on a cluster a missing setting is an
+    error, never a machine-local folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir() or conf
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tiermart-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
     )
