@@ -89,14 +89,16 @@ def merge_customers(
     """
     n = _bucket_count(spark, table_dir, buckets)
     rows = batch.select(*BRONZE[CUSTOMERS].names).filter(fits(BRONZE[CUSTOMERS]))
-    incoming = keep_latest(rows, ["cst_id"], "cst_create_date", TIE_BREAK).withColumn(BUCKET, _bucket(n))
-    touched = incoming.select(BUCKET).distinct()
+    touched = rows.filter(F.col("cst_id").isNotNull()).select(_bucket(n).alias(BUCKET)).distinct()
     try:
         stored = spark.read.parquet(table_dir)
         current = _as_source(stored.join(F.broadcast(touched), BUCKET, "left_semi"))
     except AnalysisException:
-        current = incoming.drop(BUCKET).limit(0)
-    merged = keep_latest(current.unionByName(incoming.drop(BUCKET)), ["cst_id"], "cst_create_date", TIE_BREAK)
+        current = rows.limit(0)
+    # The newest row per id is a minimum over a total order, so reducing the
+    # stored winners and the raw batch rows together gives the same table as
+    # reducing the batch first.
+    merged = keep_latest(current.unionByName(rows), ["cst_id"], "cst_create_date", TIE_BREAK)
     out = _as_stored(merged, as_of, n).checkpoint(eager=True)
     (
         out.write.mode("overwrite")
