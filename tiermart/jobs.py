@@ -238,8 +238,8 @@ def report_products(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
 # ------------------------------------------------------------------ checks
 
 
-def _bronze(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _stored(spark, data_dir, "bronze", name, DEFAULT_AS_OF)
+def _bronze(spark: SparkSession, data_dir: str, name: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return _stored(spark, data_dir, "bronze", name, as_of)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def check_date_sequence(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
 
 def check_date_range(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Distinct demographic rows with implausible birth dates."""
-    return checks.birth_date_range(_bronze(spark, data_dir, "erp_cust_az12"), as_of)
+    return checks.birth_date_range(_bronze(spark, data_dir, "erp_cust_az12", as_of), as_of)
 
 
 def check_sales_consistency(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -295,7 +295,7 @@ def preview_sales_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unmatched_keys(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """ERP demographic rows whose customer number the CRM does not know."""
     return checks.unmatched_demographics(
-        _bronze(spark, data_dir, "erp_cust_az12"), silver_customers(spark, data_dir, as_of)
+        _bronze(spark, data_dir, "erp_cust_az12", as_of), silver_customers(spark, data_dir, as_of)
     )
 
 
