@@ -1,0 +1 @@
+"""DataFrame operators: cleansing steps, global numbering, skew-safe lookups, aggregates, checks."""

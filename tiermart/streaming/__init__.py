@@ -1,0 +1 @@
+"""Incremental loads with Structured Streaming: silver sales, monthly totals, customer merges."""

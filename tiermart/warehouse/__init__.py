@@ -1,0 +1 @@
+"""Versioned layered storage, the loads with their audit rows, and per-application warehouses."""
