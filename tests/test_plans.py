@@ -29,3 +29,43 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     assert "PushedFilters: [Or(" in plan or "PushedFilters: [" in plan
     plan = _plan(jobs.total_sales(spark, tiny_dir))
     assert "ReadSchema: struct<sales_amount:int>" in plan
+
+
+SINGLE_PARTITION_INPUTS = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "TakeOrderedAndProject")
+
+
+def _input_of(lines: list[str], i: int) -> str:
+    """The first operator under line ``i`` that is not a projection or filter."""
+    for line in lines[i + 1:]:
+        op = line.lstrip(" :+-*()0123456789")
+        if not op.startswith(("Project", "Filter")):
+            return op
+    return ""
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["total_sales", "key_metrics", "order_date_range", "cumulative_sales", "category_share",
+     "ranked_products", "top_products", "yearly_product_performance", "customer_segments",
+     "sales_by_month", "approx_customers_by_month", "report_customers", "quality_report"],
+)
+def test_single_partitions_only_receive_aggregated_rows(spark, tiny_dir, name):
+    lines = _plan(getattr(jobs, name)(spark, tiny_dir)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = _input_of(lines, i)
+            assert below.startswith(SINGLE_PARTITION_INPUTS), f"{name}: {below[:80]}"
+
+
+def test_key_numbering_moves_only_bucket_counts_to_one_partition(spark, tiny_dir):
+    from pyspark.sql import functions as F
+
+    from tiermart.operators.ordering import with_row_number
+
+    sales = spark.read.parquet(f"{tiny_dir}/crm_sales_details.parquet")
+    numbered = with_row_number(sales, [F.col("sls_ord_num").asc_nulls_first(), F.col("sls_prd_key").asc()], "n")
+    lines = _plan(numbered).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles, "the bucket offsets are summed in one partition"
+    for i in singles:
+        assert _input_of(lines, i).startswith(SINGLE_PARTITION_INPUTS)
