@@ -42,3 +42,14 @@ def test_unique_dimensions_keep_one_fact_row_per_sales_line(spark, tiny_dir):
     assert customers.count() == customers.select("customer_id").distinct().count()
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     assert fact.count() == silver["crm_sales_details"].count()
+
+
+def test_load_date_reaches_silver_and_analyses(spark, tiny_dir):
+    import datetime as dt
+
+    default = jobs.customer_age_range(spark, tiny_dir).first()
+    later = jobs.customer_age_range(spark, tiny_dir, as_of=dt.date(2030, 1, 1)).first()
+    assert later.oldest_customer == default.oldest_customer
+    assert later.oldest_age == default.oldest_age + 5
+    stamps = jobs.silver_categories(spark, tiny_dir, as_of=dt.date(2030, 1, 1)).select("dwh_create_date").distinct()
+    assert [r[0] for r in stamps.collect()] == [dt.datetime(2030, 1, 1)]
