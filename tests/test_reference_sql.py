@@ -154,3 +154,17 @@ def test_approximate_customers_within_five_percent(spark, tiny_dir):
         assert row.total_sales == exact[month].total_sales
         assert row.total_quantity == exact[month].total_quantity
         assert abs(row.approx_customers - exact[month].total_customers) <= 0.05 * exact[month].total_customers
+
+
+def test_merged_monthly_sketches_estimate_yearly_customers(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tiermart.plans.analytics import rollup_customer_sketches
+
+    sketches = jobs.monthly_customer_sketches(spark, small_dir)
+    yearly = {r.period: r.approx_customers for r in rollup_customer_sketches(sketches, F.year("order_month")).collect()}
+    fact = jobs.fact_sales(spark, small_dir).filter("order_date IS NOT NULL")
+    exact = {r[0]: r[1] for r in fact.groupBy(F.year("order_date")).agg(F.count_distinct("customer_key")).collect()}
+    assert yearly.keys() == exact.keys()
+    for year, count in exact.items():
+        assert abs(yearly[year] - count) <= 0.05 * count

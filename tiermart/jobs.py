@@ -196,6 +196,7 @@ sales_by_year_month = _over_star(analytics.sales_by_year_month)
 sales_by_month = _over_star(analytics.sales_by_month)
 sales_by_month_label = _over_star(analytics.sales_by_month_label)
 approx_customers_by_month = _over_star(analytics.approx_customers_by_month)
+monthly_customer_sketches = _over_star(analytics.monthly_customer_sketches)
 cumulative_sales = _over_star(analytics.cumulative_sales)
 yearly_product_performance = _over_star(analytics.yearly_product_performance)
 category_share = _over_star(analytics.category_share)

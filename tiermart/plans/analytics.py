@@ -347,6 +347,28 @@ def approx_customers_by_month(star: Star, lg_k: int = SKETCH_LG_K) -> DataFrame:
     )
 
 
+def monthly_customer_sketches(star: Star, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per month, the HLL sketch of ordering customers and its estimate.
+
+    Stored sketches merge into quarters or years with ``rollup_customer_sketches``
+    without rescanning a single sales line.
+    """
+    return _dated(star).groupBy(first_of_month("order_date").alias("order_month")).agg(
+        F.hll_sketch_agg("customer_key", lg_k).alias("customer_sketch")
+    ).select(
+        "order_month",
+        "customer_sketch",
+        F.hll_sketch_estimate("customer_sketch").cast("long").alias("approx_customers"),
+    )
+
+
+def rollup_customer_sketches(sketches: DataFrame, period: Column) -> DataFrame:
+    """Distinct-customer estimates per ``period`` (an expression of ``order_month``) by merging sketches."""
+    return sketches.groupBy(period.alias("period")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).cast("long").alias("approx_customers")
+    )
+
+
 def cumulative_sales(star: Star) -> DataFrame:
     """Monthly sales with a never-resetting running total and a cumulative mean of monthly mean prices.
 
