@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tiermart import jobs
@@ -26,7 +28,7 @@ def test_no_python_or_cartesian_operators(spark, tiny_dir, name):
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = _plan(jobs.check_date_range(spark, tiny_dir))
-    assert "PushedFilters: [Or(" in plan or "PushedFilters: [" in plan
+    assert re.search(r"PushedFilters: \[[^]]*(Less|Greater)Than(OrEqual)?\(bdate", plan)
     plan = _plan(jobs.total_sales(spark, tiny_dir))
     assert "ReadSchema: struct<sales_amount:int>" in plan
 

@@ -167,7 +167,7 @@ def repair_sales(df: DataFrame, amount: str, quantity: str, price: str) -> DataF
     Amount becomes ``quantity * |price|`` when it is NULL, not positive, or
     differs from that product; price becomes ``amount div quantity`` when it is
     NULL or not positive. Both rules read the raw values only, so they are
-    computed in one projection.
+    computed in one projection. A value beyond the int range becomes NULL.
     """
     a, q, p = F.col(amount), F.col(quantity), F.col(price)
     expected = q.cast("long") * F.abs(p.cast("long"))
@@ -175,7 +175,7 @@ def repair_sales(df: DataFrame, amount: str, quantity: str, price: str) -> DataF
         a.isNull() | (a <= 0) | (a.cast("long") != expected), expected
     ).otherwise(a.cast("long"))
     new_price = F.when(p.isNull() | (p <= 0), int_div(a, q)).otherwise(p.cast("long"))
-    return _replace(df, {amount: new_amount.cast("int"), price: new_price.cast("int")})
+    return _replace(df, {amount: new_amount.try_cast("int"), price: new_price.try_cast("int")})
 
 
 def strip_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:

@@ -5,7 +5,7 @@ A dimension is broadcast only after a bounded check shows it has at most
 dimension is joined by a shuffle on (key, salt): the heaviest keys of the
 probe side, and its NULL keys, are spread over several salts in proportion to
 their row counts, and only the dimension rows of those keys are copied once
-per salt. The list of heavy keys is itself bounded (``hot_keys`` entries), so
+per salt. A key is heavy from ``rows_per_salt`` rows on, which bounds the list, so
 it is broadcast safely.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_HOT_KEYS = 256
 DEFAULT_ROWS_PER_SALT = 1_000_000
 
 _SALT = "__salt"
@@ -33,26 +32,17 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven to be small."""
-    limit = max_rows if max_rows is not None else _setting(
-        df.sparkSession, "broadcast.maxRows", DEFAULT_BROADCAST_ROWS
-    )
-    return F.broadcast(df) if has_at_most(df, limit) else df
-
-
 def heavy_keys(
-    df: DataFrame, key: str, hot_keys: int, rows_per_salt: int
+    df: DataFrame, key: str, rows_per_salt: int
 ) -> DataFrame:
-    """The ``hot_keys`` most frequent non-NULL keys that need more than one salt.
+    """All non-NULL keys that need more than one salt.
 
     Counting is a partial aggregation on the key column alone. The result has
-    at most ``hot_keys`` rows: ``key`` and ``__salts``, the number of salts.
+    fewer rows than ``df`` has per ``rows_per_salt``: ``key`` and ``__salts``, the number of salts.
     """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    top = counts.orderBy(F.col("__n").desc(), F.col(key).asc()).limit(hot_keys)
     salts = F.ceil(F.col("__n") / F.lit(rows_per_salt)).cast("int")
-    return top.filter(salts > 1).select(key, salts.alias(_SALTS))
+    return counts.filter(salts > 1).select(key, salts.alias(_SALTS))
 
 
 def left_lookup(
@@ -89,7 +79,6 @@ def left_lookup(
     hot = heavy_keys(
         key_counts_from if key_counts_from is not None else probe,
         probe_key,
-        _setting(spark, "skew.hotKeys", DEFAULT_HOT_KEYS),
         _setting(spark, "skew.rowsPerSalt", DEFAULT_ROWS_PER_SALT),
     )
     hot = hot.select(F.col(probe_key).alias("__hot_key"), F.col(_SALTS))

@@ -278,10 +278,11 @@ def fewest_order_customers(star: Star, n: int = 3) -> DataFrame:
     orders = per_key(
         star.fact_sales, "customer_key", {"total_orders": F.count_distinct("order_number")}
     )
+    order = [F.col("total_orders").asc_nulls_first(), F.col("customer_key").asc_nulls_first()]
+    # Only the winners need a name.
     named = with_attributes(
-        orders, star.dim_customers, "customer_key", ["first_name", "last_name"], star.customer_rows
+        top_n(orders, order, n), star.dim_customers, "customer_key", ["first_name", "last_name"], star.customer_rows
     )
-    order = [F.col("total_orders").asc_nulls_first(), F.col("customer_key").asc_nulls_first()]
     return top_n(
         named.select(
             "customer_key", "first_name", "last_name", F.col("total_orders").cast("long")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiermart.functions import join_key, strip_prefix
 from tiermart.operators import quality as q
 from tiermart.plans.silver import DEFAULT_AS_OF, RECENT_BIRTH_YEARS
-from tiermart.plans.star import Star, enriched_customers
+from tiermart.plans.star import Star
 from tiermart.operators.joins import left_lookup
 from tiermart.operators.modelling import prefer_master
 
@@ -86,14 +86,22 @@ def enrichment_fanout(
     silver_customers: DataFrame, silver_demographics: DataFrame, silver_locations: DataFrame
 ) -> DataFrame:
     """Customers that the two ERP enrichment joins turn into several rows."""
-    joined = enriched_customers(silver_customers, silver_demographics, silver_locations)
-    return q.check_join_fanout(joined, "cst_id")
+
+    def rows_per_id(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(join_key("cid").alias(f"{name}_id")).agg(F.count(F.lit(1)).alias(name))
+
+    # Counted, not built: an id that repeats in both tables would multiply its rows.
+    customers = silver_customers.select("cst_id", join_key("cst_key").alias("__k"))
+    counted = customers.join(rows_per_id(silver_demographics, "__demo"), F.col("__k") == F.col("__demo_id"), "left")
+    counted = counted.join(rows_per_id(silver_locations, "__loc"), F.col("__k") == F.col("__loc_id"), "left")
+    rows = F.coalesce("__demo", F.lit(1)) * F.coalesce("__loc", F.lit(1))
+    return counted.groupBy("cst_id").agg(F.sum(rows).alias("row_count")).filter(F.col("row_count") > 1)
 
 
 def gender_reconciliation(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
     """Distinct CRM gender, ERP gender and resolved gender combinations."""
     base = silver_customers.select(join_key("cst_key").alias("__k"), "cst_gndr")
-    demo = silver_demographics.select(join_key("cid").alias("__dk"), "gen")
+    demo = silver_demographics.select(join_key("cid").alias("__dk"), "gen").distinct()
     joined = left_lookup(base, demo, "__k", "__dk", ["gen"])
     return joined.select("cst_gndr", "gen", prefer_master("cst_gndr", "gen").alias("new_gen")).distinct()
 

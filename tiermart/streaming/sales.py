@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tiermart.functions import first_of_month
 from tiermart.plans.silver import DEFAULT_AS_OF, silver_sales
@@ -30,15 +31,18 @@ from tiermart.sources.schemas import BRONZE
 SALES = "crm_sales_details"
 
 
-def read_sales_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet sales files arriving in ``source_dir``, oldest first, as a stream of conforming rows."""
+def read_files(spark: SparkSession, schema: StructType, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source_dir`` as a stream; a backlog is one batch unless limited."""
+    stream = spark.readStream.schema(schema)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(source_dir)
+
+
+def read_sales_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Sales files arriving in ``source_dir`` as a stream of conforming rows."""
     schema = BRONZE[SALES]
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
-    return stream.filter(fits(schema))
+    return read_files(spark, schema, source_dir, files_per_trigger).filter(fits(schema))
 
 
 def stream_sales_to_silver(
@@ -47,7 +51,7 @@ def stream_sales_to_silver(
     table_dir: str,
     checkpoint_location: str,
     as_of: dt.date = DEFAULT_AS_OF,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the incremental silver sales load; it stops once all present files are processed."""
     cleansed = silver_sales(read_sales_stream(spark, source_dir, files_per_trigger), as_of)
@@ -79,7 +83,7 @@ def stream_monthly_sales(
     out_dir: str,
     checkpoint_location: str,
     as_of: dt.date = DEFAULT_AS_OF,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the monthly totals stream; each batch writes a complete snapshot under ``out_dir``."""
     totals = monthly_totals(silver_sales(read_sales_stream(spark, source_dir, files_per_trigger), as_of))

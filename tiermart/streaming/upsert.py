@@ -28,6 +28,7 @@ from tiermart.operators.ordering import bucket_count
 from tiermart.plans.silver import CUSTOMER_TIE_BREAK, DEFAULT_AS_OF, cleanse_customers
 from tiermart.sources.conform import fits
 from tiermart.sources.schemas import BRONZE, SILVER
+from tiermart.streaming.sales import read_files
 
 CUSTOMERS = "crm_cust_info"
 TIE_BREAK = CUSTOMER_TIE_BREAK
@@ -115,11 +116,10 @@ def stream_customer_batches(
     checkpoint_location: str,
     as_of: dt.date = DEFAULT_AS_OF,
     buckets: int | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge each customer batch file landing in ``source_dir``, oldest first."""
-    stream = (
-        spark.readStream.schema(BRONZE[CUSTOMERS]).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    )
+    """Merge the customer files landing in ``source_dir``; the result doesn't depend on how they are batched."""
+    stream = read_files(spark, BRONZE[CUSTOMERS], source_dir, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_customers(spark, table_dir, batch, as_of, buckets)
