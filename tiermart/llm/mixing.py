@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.storage import stored
 from tiermart.llm.text import word_count
+from tiermart.operators.joins import has_at_most
 
 MOST_EPOCHS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
 KEY_RANGES = 4096
+BROADCAST_SOURCES = 100_000  # rows of the plan that may be sent to every task
 
 
 def cleanliness(text: Column) -> Column:
@@ -36,7 +38,10 @@ def cleanliness(text: Column) -> Column:
 
 
 def draw(key: Column, text: Column, source: Column, quality: Column | None = None) -> Column:
-    """A struct of a document's ``source``, ``size`` in words and sampling key ``at``."""
+    """A struct of a document's ``source``, ``size`` in words and sampling key ``at``.
+
+    ``quality`` weights must be positive.
+    """
     mixed = F.shiftrightunsigned(F.xxhash64(key, text), 11).cast("double")
     uniform = (mixed + 0.5) / float(1 << 53)
     weight = cleanliness(text) if quality is None else quality
@@ -111,7 +116,9 @@ def mix_plan(drawn: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
         .join(lasts, F.col("s").eqNullSafe(F.col("source")), "left")
         .select("s", F.coalesce("in_piece", "edge").alias("last"))
     )
-    return shares.join(last, F.col("mix_source").eqNullSafe(F.col("s")), "left").drop("s")
+    plan = stored(shares.join(last, F.col("mix_source").eqNullSafe(F.col("s")), "left").drop("s"), "mix-plan")
+    # A source that holds most documents then needs no shuffle; very many sources are joined by one.
+    return F.broadcast(plan) if has_at_most(plan, BROADCAST_SOURCES) else plan
 
 
 def copies(at: Column) -> Column:
