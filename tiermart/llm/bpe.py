@@ -30,7 +30,7 @@ from tiermart.llm.text import utf8
 #: How the vocabulary's texts were split: contractions, then letters, digits, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 512  # bytes from which a piece is merged by heap
-CELLS = 1 << 21  # of one matrix, at most
+CELLS = 1 << 19  # of one matrix, at most
 NONE = np.iinfo(np.int32).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,7 +90,7 @@ class BytePairEncoder:
             if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None
         }
         self.table = PairTable(self.pairs)
-        self.pieces = PieceIds(self._encode_new)
+        self.pieces = PieceIds(self._encode_new, most=300_000)
 
     def _matrix(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merges all rows of a matrix of ids padded with -1; yields finished row numbers and their rows."""
@@ -183,11 +183,21 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
+def _ranks(ranks_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in ranks_file.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@lru_cache(maxsize=1)
 def _encoder(ranks_file: bytes, split: str) -> BytePairEncoder:
     """One per worker process, with the pieces it knows."""
-    lines = (line.split() for line in ranks_file.splitlines() if line.strip())
-    return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in lines}, split)
+    return BytePairEncoder(_ranks(ranks_file), split)
+
+
+@lru_cache(maxsize=1)
+def _tokens(ranks_file: bytes) -> dict[int, bytes]:
+    """All that decoding needs."""
+    return {rank: token for token, rank in _ranks(ranks_file).items()}
 
 
 def vocabulary_file(name: str) -> str:
@@ -219,15 +229,15 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
     return docs.select(*others, utf8(F.col(text)).alias("text to encode")).mapInArrow(run, schema)
 
 
-def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "token_ids", text: str = "decoded", split: str = SPLIT) -> DataFrame:
+def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``rows`` with the bytes that the ids stand for, in the column ``text``."""
     ranks = read_vocabulary(ranks_path)
     others = [c for c in rows.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks, split)
+        tokens = _tokens(ranks)
         for batch in slices(batches):
-            decoded = [encoder.decode(x or []) for x in batch.column(len(others)).to_pylist()]
+            decoded = [b"".join(map(tokens.__getitem__, x or [])) for x in batch.column(len(others)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(decoded, pa.binary())], [*others, text])
 
     return rows.select(*others, F.col(ids).alias("ids to decode")).mapInArrow(run, rows.select(others).schema.add(text, BinaryType()))
