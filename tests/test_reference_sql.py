@@ -14,6 +14,7 @@ import pytest
 
 from tiermart import jobs
 from tiermart.plans import analytics_sql as A
+from tiermart.plans import behaviour_sql as B
 from tiermart.plans import quality_sql as Q
 from tiermart.plans import reports_sql as R
 from tiermart.plans import silver_sql as S
@@ -78,6 +79,9 @@ CASES = {
     "sales_by_category_month": (jobs.sales_by_category_month, A.SALES_BY_CATEGORY_MONTH_SQL),
     "cost_segments": (jobs.cost_segments, A.COST_SEGMENTS_SQL),
     "customer_segments": (jobs.customer_segments, A.CUSTOMER_SEGMENTS_SQL),
+    "bought_together": (jobs.bought_together, B.BOUGHT_TOGETHER_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, B.CUSTOMER_COHORTS_SQL),
+    "late_sales_lines": (jobs.late_sales_lines, B.LATE_SALES_LINES_SQL),
     "check_primary_key": (jobs.check_primary_key, Q.CHECK_PRIMARY_KEY_SQL),
     "check_whitespace": (jobs.check_whitespace, Q.CHECK_WHITESPACE_SQL),
     "check_non_negative": (jobs.check_non_negative, Q.CHECK_NON_NEGATIVE_SQL),
@@ -114,7 +118,7 @@ def _canonical(rows):
 
 def _duckdb(data_dir: str, sql: str):
     con = duckdb.connect()
-    for t in FEEDS:
+    for t in (*FEEDS, "crm_sales_deliveries"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
@@ -168,3 +172,21 @@ def test_merged_monthly_sketches_estimate_yearly_customers(spark, small_dir):
     assert yearly.keys() == exact.keys()
     for year, count in exact.items():
         assert abs(yearly[year] - count) <= 0.05 * count
+
+
+def test_forecast_beats_last_year_and_ignores_later_sales(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tiermart.plans.behaviour import DEFAULT_CUTOFF, sales_forecast
+    from tiermart.plans.star import Star
+
+    rows = jobs.sales_forecast(spark, small_dir).collect()
+    assert {sum(x.product_categories == r.product_categories for x in rows) for r in rows} == {12}
+    error = sum(abs(r.forecast_sales - r.actual_sales) for r in rows)
+    assert error <= 0.9 * sum(abs(r.last_year_sales - r.actual_sales) for r in rows)
+    fact = jobs.fact_sales(spark, small_dir).filter(F.col("order_date") < F.lit(DEFAULT_CUTOFF))
+    known = Star(fact, jobs.dim_customers(spark, small_dir), jobs.dim_products(spark, small_dir))
+    again = {(r.product_categories, r.order_month): r for r in sales_forecast(known).collect()}
+    for r in rows:
+        assert again[r.product_categories, r.order_month].forecast_sales == pytest.approx(r.forecast_sales)
+        assert again[r.product_categories, r.order_month].actual_sales == 0

@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.plans import analytics, reports
+from tiermart.plans import analytics, behaviour, reports
 from tiermart.plans import quality as checks
 from tiermart.plans.silver import DEFAULT_AS_OF
 from tiermart.plans.silver import silver_sales as plan_silver_sales
@@ -204,6 +204,7 @@ sales_by_category_month = _over_star(analytics.sales_by_category_month)
 cost_segments = _over_star(analytics.cost_segments)
 customer_segments = _over_star(analytics.customer_segments)
 check_foreign_keys = _over_star(checks.missing_dimensions)
+customer_cohorts = _over_star(behaviour.customer_cohorts)
 
 
 def customer_age_range(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -211,6 +212,23 @@ def customer_age_range(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     return analytics.customer_age_range(published_star(spark, data_dir, as_of), as_of)
 
 
+def sales_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = behaviour.DEFAULT_CUTOFF, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Monthly sales per category forecast for the year from ``cutoff`` on, next to what was then sold."""
+    return behaviour.sales_forecast(published_star(spark, data_dir, as_of), cutoff)
+
+
+def bought_together(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return behaviour.bought_together(silver_sales(spark, data_dir, as_of))
+
+
+def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered sales lines that arrived after lines with later order dates."""
+    return behaviour.late_sales_lines(spark.read.parquet(f"{data_dir.rstrip('/')}/crm_sales_deliveries.parquet"))
+
+
 def quantity_by_product_as_written(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Lines with a quantity per product name, as the legacy report counts them."""
     return analytics.quantity_by_product(published_star(spark, data_dir, as_of), as_written=True)
