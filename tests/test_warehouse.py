@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tiermart import jobs
+from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads
+from tiermart.warehouse.session import warehouse_id
 from tiermart.warehouse.storage import Warehouse
 
 
@@ -55,3 +59,64 @@ def test_catalog_is_restored_by_a_new_warehouse_object(spark, tiny_dir, scratch)
     loads.load_bronze(wh, tiny_dir)
     again = Warehouse(spark, scratch, namespace_prefix="restore_")
     assert again.table("bronze", "erp_px_cat_g1v2").count() == wh.table("bronze", "erp_px_cat_g1v2").count()
+
+
+def test_sql_readers_never_mix_two_loads(spark, tiny_dir, scratch, monkeypatch):
+    """A stop before publication leaves SQL readers on matching keys, and the audit says why."""
+    wh = Warehouse(spark, scratch, namespace_prefix="switch_")
+    loads.refresh(wh, tiny_dir)
+    before = sorted(map(tuple, spark.table("switch_gold.fact_sales").collect()), key=str)
+    assert before == sorted(map(tuple, wh.table("gold", "fact_sales").collect()), key=str)
+
+    def stopped(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(wh, "publish", stopped)
+    with pytest.raises(loads.LoadError):
+        loads.load_gold(wh)
+    assert sorted(map(tuple, spark.table("switch_gold.fact_sales").collect()), key=str) == before
+    failed = loads.audit_log(wh).filter("status = 'failed'").collect()
+    assert {r.table_name for r in failed} == set(loads.STAR_TABLES) and "stopped" in failed[0].error
+
+
+def test_warehouses_of_two_folders_keep_their_own_names(spark, tiny_dir, small_dir):
+    names = [f"{warehouse_id(d)}_gold.report_customers" for d in (tiny_dir, small_dir)]
+    first = jobs.warehouse_inventory(spark, tiny_dir).filter("table_name = 'report_customers'").first().row_count
+    second = jobs.warehouse_inventory(spark, small_dir).filter("table_name = 'report_customers'").first().row_count
+    assert first != second
+    assert [spark.table(n).count() for n in names] == [first, second]
+
+
+def test_jobs_load_only_what_they_read_and_reopen_it(spark, tiny_dir, scratch):
+    spark.conf.set("tiermart.warehouse.root", scratch)
+    try:
+        jobs.check_whitespace(spark, tiny_dir).collect()
+        root = f"{scratch}/{warehouse_id(tiny_dir)}"
+        again = Warehouse(spark, root, namespace_prefix="again_")
+        assert {(e.layer, e.table_name) for e in again.entries()} == {
+            ("bronze", "crm_prd_info"), ("quarantine", "crm_prd_info")
+        }
+    finally:
+        spark.conf.unset("tiermart.warehouse.root")
+
+
+def test_arrivals_in_any_rounds_equal_one_full_load(spark, tiny_dir, scratch):
+    """The later half of customers and sales lines arrives in two rounds, one of them sent twice."""
+    feeds = {n: spark.read.parquet(f"{tiny_dir}/{n}.parquet") for n in ("crm_cust_info", "crm_sales_details")}
+    part = F.pmod(F.xxhash64(F.coalesce("cst_id", F.lit(0))), F.lit(4)), F.pmod(F.xxhash64("sls_ord_num"), F.lit(4))
+    parts = dict(zip(feeds, part, strict=True))
+    some = lambda low, high: {n: df.filter(parts[n].between(low, high)) for n, df in feeds.items()}
+    first = f"{scratch}/feeds"
+    for name in FEEDS:
+        rows = some(0, 1)[name] if name in feeds else spark.read.parquet(f"{tiny_dir}/{name}.parquet")
+        rows.write.parquet(f"{first}/{name}.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh", namespace_prefix="grown_")
+    loads.refresh(wh, first)
+    assert loads.load_arrivals(wh, "round-3", some(3, 3))
+    reopened = Warehouse(spark, f"{scratch}/wh", namespace_prefix="grown_")
+    assert not loads.load_arrivals(reopened, "round-3", some(3, 3))
+    assert loads.load_arrivals(reopened, "round-2", some(2, 2))
+    whole = jobs.fact_sales(spark, tiny_dir)
+    for grown in (reopened.table("gold", "fact_sales"), spark.table("grown_gold.fact_sales")):
+        assert grown.exceptAll(whole).isEmpty() and whole.exceptAll(grown).isEmpty()
+    assert spark.table("grown_bronze.crm_sales_details").count() == jobs.silver_sales(spark, tiny_dir).count()

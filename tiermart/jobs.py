@@ -1,8 +1,8 @@
 """Entry points: every job of the warehouse as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the six feeds as Parquet tables
-(``crm_cust_info.parquet`` and so on). The warehouse of that folder is loaded
-once per application (see ``tiermart.warehouse.session``); silver queries,
+(``crm_cust_info.parquet`` and so on). What a job needs of that folder's warehouse
+is loaded on first use (see ``tiermart.warehouse.session``); silver queries,
 quality checks, analyses and reports then read its stored layers, as a data
 team queries its warehouse after a load. The column profile reads the raw
 feeds themselves. Every function returns a DataFrame and leaves the action
@@ -22,7 +22,7 @@ from tiermart.plans.silver import silver_sales as plan_silver_sales
 from tiermart.sources.profile import profile_tables
 from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads
-from tiermart.warehouse.session import loaded_warehouse, published_star, session_warehouse
+from tiermart.warehouse.session import loaded_warehouse, published_star, session_warehouse, stored_table
 
 # ------------------------------------------------------------------ sources
 
@@ -97,7 +97,7 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
 
 
 def _stored(spark: SparkSession, data_dir: str, layer: str, name: str, as_of: dt.date) -> DataFrame:
-    return loaded_warehouse(spark, data_dir, as_of).table(layer, name)
+    return stored_table(spark, data_dir, layer, name, as_of)
 
 
 def silver_customers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

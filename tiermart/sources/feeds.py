@@ -22,10 +22,9 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Feed ``name`` with its declared column order and types."""
     if name not in BRONZE:
         raise ValueError(f"unknown feed {name!r}; expected one of {', '.join(FEEDS)}")
-    raw = spark.read.parquet(feed_path(source_dir, name))
-    return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])
+    return typed(spark.read.parquet(feed_path(source_dir, name)), name)
 
 
-def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All six feeds, keyed by feed name."""
-    return {name: read_feed(spark, source_dir, name) for name in FEEDS}
+def typed(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the columns of feed ``name``, in its declared order and types; others are left out."""
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE[name].fields])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
@@ -25,7 +25,7 @@ from tiermart.plans.silver import DEFAULT_AS_OF, SILVER_BUILDERS
 from tiermart.plans.star import dim_customers, dim_products, fact_sales
 from tiermart.sources.conform import conform_feed, fits
 from tiermart.sources.csv import read_csv_feed
-from tiermart.sources.feeds import read_feed
+from tiermart.sources.feeds import read_feed, typed
 from tiermart.sources.schemas import AUDIT, BRONZE, FEEDS
 from tiermart.warehouse.storage import Entry, Warehouse, Written, full_refresh
 
@@ -66,43 +66,43 @@ def _timed_step(layer: str, name: str, step: Callable[[str], int]) -> tuple:
 def _run(
     wh: Warehouse,
     layer: str,
-    stages: tuple[tuple[str, ...], ...],
+    stages: tuple[tuple[tuple[str, ...], Callable[[], None] | None], ...],
     step: Callable[[str], int],
-    publish: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Run ``step`` for every table, stage by stage, then ``publish``; audit each table.
-
-    Tables of one stage are independent and load concurrently: their Spark
-    jobs share the cluster instead of queueing behind each other. At the
-    first failed stage the audit is recorded and the first error raised;
-    later stages do not run and nothing of this run is published, so every
-    table keeps its last good version.
-    """
-    rows: list[tuple] = []
-    for stage in stages:
-        with ThreadPoolExecutor(max_workers=len(stage)) as pool:
-            results = list(pool.map(lambda n: _timed_step(layer, n, step), stage))
-        rows.extend(row for row, _ in results)
-        failures = [(row, exc) for row, exc in results if exc is not None]
-        if failures:
-            row, exc = failures[0]
-            _record(wh, rows)
-            raise LoadError(f"{layer} load of {row[1]} failed: {exc}", rows) from exc
-    if publish is not None:
-        publish()
-    _record(wh, rows)
-    return _audit_frame(wh, rows)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a feed that arrives in fewer splits than the cluster has task slots.
-
-    A small feed file can hold one row group, which Spark reads as one split;
-    without this every later layer would run it in a single task. A large feed
-    already arrives in many splits and is written as it is, without a shuffle.
+    """Run ``step`` for every table, stage by stage; audit each table.
+
+    A stage is its tables and what publishes everything written so far, if
+    anything. Tables of one stage are independent and load concurrently:
+    their Spark jobs share the cluster instead of queueing behind each other.
+    At the first failure, be it in a step or in publishing, the audit is
+    recorded and the error raised. Tables that were written but never
+    published then count as ``discarded``: their last good version stays.
     """
-    target = bucket_count(df.sparkSession)
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    done: list[tuple] = []
+    waiting: list[tuple] = []
+
+    def fail(name: str, exc: Exception) -> None:
+        discarded = [r if r[3] == "failed" else (*r[:2], None, "discarded", None, r[5]) for r in waiting]
+        rows = done + sorted(discarded, key=lambda r: r[3] == "failed")
+        _record(wh, rows)
+        raise LoadError(f"{layer} load of {name} failed: {exc}", rows) from exc
+
+    for tables, publish in stages:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            results = list(pool.map(lambda n: _timed_step(layer, n, step), tables))
+        waiting += [row for row, _ in results]
+        for row, exc in results:
+            if exc is not None:
+                fail(row[1], exc)
+        if publish is not None:
+            try:
+                publish()
+            except Exception as exc:
+                waiting = [(*r[:2], None, "failed", f"not published: {exc}", r[5]) for r in waiting]
+                fail(tables[-1], exc)
+            done, waiting = done + waiting, []
+    _record(wh, done)
+    return _audit_frame(wh, done)
 
 
 CONFORMS = "__conforms"
@@ -120,7 +120,10 @@ def _write_feed(wh: Warehouse, name: str, feed: DataFrame) -> tuple[Written, Wri
     schema = BRONZE[name]
     location = wh.new_location("bronze", name)
     counted = Observation(f"conform_{name}_{uuid.uuid4().hex[:6]}")
-    flagged = spread(feed.withColumn(CONFORMS, fits(schema)))
+    flagged = feed.withColumn(CONFORMS, fits(schema))
+    if feed.rdd.getNumPartitions() < bucket_count(wh.spark):
+        # Too few splits to keep the cluster busy: deal the rows anew, into parts sized by their bytes.
+        flagged = flagged.hint("rebalance")
     flagged.observe(
         counted,
         F.count_if(F.col(CONFORMS)).alias("ok"),
@@ -137,8 +140,10 @@ def _write_feed(wh: Warehouse, name: str, feed: DataFrame) -> tuple[Written, Wri
     return sides[0], sides[1]
 
 
-def load_bronze(wh: Warehouse, source_dir: str, source_format: str = "parquet") -> DataFrame:
-    """Reload the six feeds into bronze, quarantining rows with over-long text.
+def load_bronze(
+    wh: Warehouse, source_dir: str, source_format: str = "parquet", feeds: tuple[str, ...] = FEEDS
+) -> DataFrame:
+    """Reload the six feeds, or those named, into bronze, quarantining rows with over-long text.
 
     Creates the bronze, silver and gold namespaces when missing. Each bronze
     table is replaced whole by its conforming rows; the other rows are kept
@@ -162,9 +167,9 @@ def load_bronze(wh: Warehouse, source_dir: str, source_format: str = "parquet")
         return written[name][0].row_count
 
     def publish() -> None:
-        wh.publish([w.entry() for name in FEEDS for w in written[name]])
+        wh.publish([w.entry() for name in feeds for w in written[name]])
 
-    return _run(wh, "bronze", (FEEDS,), step, publish)
+    return _run(wh, "bronze", ((feeds, publish),), step)
 
 
 def quarantined_values(wh: Warehouse, name: str) -> DataFrame:
@@ -172,8 +177,8 @@ def quarantined_values(wh: Warehouse, name: str) -> DataFrame:
     return conform_feed(wh.table("quarantine", name), name).rejects
 
 
-def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the six silver tables from the current bronze tables; publish them together."""
+def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
+    """Rebuild the six silver tables, or those named, from the current bronze tables; publish them together."""
     written: dict[str, Written] = {}
 
     def step(name: str) -> int:
@@ -181,7 +186,7 @@ def load_silver(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         written[name] = wh.write("silver", name, built)
         return written[name].row_count
 
-    return _run(wh, "silver", (FEEDS,), step, lambda: wh.publish([written[n].entry() for n in FEEDS]))
+    return _run(wh, "silver", ((feeds, lambda: wh.publish([written[n].entry() for n in feeds])),), step)
 
 
 def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -194,32 +199,79 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     written: dict[str, Written] = {}
     views: dict[str, Entry] = {}
 
-    def silver(table: str) -> DataFrame:
-        return wh.table("silver", table)
-
     def step(name: str) -> int:
-        if name == "dim_customers":
-            df = dim_customers(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101"))
-        elif name == "dim_products":
-            df = dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
-        elif name == "fact_sales":
-            df = fact_sales(
-                silver("crm_sales_details"),
-                wh.spark.read.parquet(written["dim_products"].location),
-                wh.spark.read.parquet(written["dim_customers"].location),
-                product_rows=written["dim_products"].row_count,
-                customer_rows=written["dim_customers"].row_count,
-            )
-        else:
+        if name in REPORT_VIEWS:
             views[name] = _create_view(wh, name, as_of)
             return views[name].row_count
-        written[name] = wh.write("gold", name, df)
-        if name == STAR_TABLES[-1]:
-            wh.publish([written[t].entry() for t in STAR_TABLES])
+        written[name] = _write_star_table(wh, name, lambda table: wh.table("silver", table), written)
         return written[name].row_count
 
-    stages = (STAR_TABLES[:2], STAR_TABLES[2:], REPORT_VIEWS)
-    return _run(wh, "gold", stages, step, lambda: wh.publish([views[v] for v in REPORT_VIEWS]))
+    return _run(
+        wh,
+        "gold",
+        (
+            (STAR_TABLES[:2], None),
+            (STAR_TABLES[2:], lambda: wh.publish([written[t].entry() for t in STAR_TABLES])),
+            (REPORT_VIEWS, lambda: wh.publish([views[v] for v in REPORT_VIEWS])),
+        ),
+        step,
+    )
+
+
+def _write_star_table(
+    wh: Warehouse, name: str, silver: Callable[[str], DataFrame], written: dict[str, Written]
+) -> Written:
+    """Build one star table from silver; the fact takes its keys from the dimensions in ``written``."""
+    if name == "dim_customers":
+        df = dim_customers(silver("crm_cust_info"), silver("erp_cust_az12"), silver("erp_loc_a101"))
+    elif name == "dim_products":
+        df = dim_products(silver("crm_prd_info"), silver("erp_px_cat_g1v2"))
+    else:
+        df = fact_sales(
+            silver("crm_sales_details"),
+            wh.read(written["dim_products"].location),
+            wh.read(written["dim_customers"].location),
+            product_rows=written["dim_products"].row_count,
+            customer_rows=written["dim_customers"].row_count,
+        )
+    return wh.write("gold", name, df)
+
+
+def load_arrivals(
+    wh: Warehouse, load_id: str, arrivals: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF
+) -> bool:
+    """Carry newly arrived feed rows through bronze, silver and gold; False if ``load_id`` was loaded before.
+
+    ``arrivals`` maps feed names to rows in feed form. Bronze grows by the
+    conforming rows and quarantine by the others. Sales lines are cleansed one
+    by one, so silver sales grow by the new ones; other silver tables compare
+    rows and are rebuilt. Surrogate keys shift when customers are added, so
+    the star is built anew. All of it becomes current in one publication that
+    also carries ``load_id``: after a stop at any point, loading the same rows
+    again completes the load or finds it done.
+    """
+    if wh.has_load(load_id):
+        return False
+    bronze: dict[str, Written] = {}
+    silver: dict[str, Written] = {}
+    entries: list[Entry] = []
+    for name, rows in arrivals.items():
+        good, misfit = _write_feed(wh, name, typed(rows, name))
+        bronze[name] = wh.extended(good)
+        entries += [bronze[name].entry(), wh.extended(misfit).entry()]
+        if name == "crm_sales_details":
+            silver[name] = wh.extended(wh.write("silver", name, SILVER_BUILDERS[name](wh.read(good.location), as_of)))
+        else:
+            silver[name] = wh.write("silver", name, SILVER_BUILDERS[name](wh.read(bronze[name].location), as_of))
+        entries.append(silver[name].entry())
+    star: dict[str, Written] = {}
+    for name in STAR_TABLES:
+        star[name] = _write_star_table(
+            wh, name, lambda t: wh.read(silver[t].location) if t in silver else wh.table("silver", t), star
+        )
+    wh.publish([*entries, *(w.entry() for w in star.values())], load_id)
+    _record(wh, [(e.layer, e.table_name, e.row_count, "ok", None, 0.0) for e in entries])
+    return True
 
 
 def _create_view(wh: Warehouse, name: str, as_of: dt.date) -> Entry:

@@ -1,10 +1,13 @@
-"""One loaded warehouse per Spark application, feed folder and load date.
+"""The warehouse behind the jobs: one per feed folder and load date.
 
-Analyses read the published star instead of rebuilding feeds, silver and
-keys for every query: the first request loads the warehouse, later ones read
-its gold tables. The warehouse lives under ``tiermart.warehouse.root`` when
-set, otherwise under the session's shared checkpoint folder, never in a
-machine-local temporary folder.
+Analyses read stored tables instead of rebuilding feeds, silver and keys for
+every query. What a job needs and nobody has loaded yet is loaded first, and
+nothing else: a check of the product feed never touches sales.
+
+With ``tiermart.warehouse.root`` set, warehouses live there and outlast the
+application: the next one answers from the last good load, until a refresh.
+Otherwise they live in the session's shared checkpoint folder. Each has SQL
+databases of its own, whose names start with its ``warehouse_id``.
 """
 
 from __future__ import annotations
@@ -13,52 +16,72 @@ import datetime as dt
 import hashlib
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.operators.ordering import checkpoint_dir
 from tiermart.plans.silver import DEFAULT_AS_OF
 from tiermart.plans.star import Star
-from tiermart.warehouse.loads import STAR_TABLES, refresh
+from tiermart.sources.schemas import FEEDS
+from tiermart.warehouse.loads import REPORT_VIEWS, STAR_TABLES, load_bronze, load_gold, load_silver, refresh
 from tiermart.warehouse.storage import Warehouse
 
-_lock = threading.Lock()
-_warehouses: dict[tuple[str, str, dt.date], Warehouse] = {}
+_lock = threading.RLock()
+_warehouses: dict[tuple[str, str], Warehouse] = {}
 
 
-def warehouse_root(spark: SparkSession, source_dir: str, as_of: dt.date) -> str:
-    """Where the warehouse for ``source_dir`` and ``as_of`` is stored in this application."""
-    base = spark.conf.get("tiermart.warehouse.root", None)
-    if not base:
-        base = f"{checkpoint_dir(spark).rstrip('/')}/tiermart-warehouse"
-    digest = hashlib.sha1(f"{source_dir}|{as_of.isoformat()}".encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{spark.sparkContext.applicationId}/{digest}"
+def warehouse_id(source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    """A short name for the warehouse of a feed folder and load date."""
+    return "w" + hashlib.sha1(f"{source_dir.rstrip('/')}|{as_of.isoformat()}".encode()).hexdigest()[:12]
 
 
 def session_warehouse(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> Warehouse:
-    """The warehouse of this application for ``source_dir`` (not necessarily loaded)."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+    """The warehouse for ``source_dir`` (not necessarily loaded)."""
+    base = spark.conf.get("tiermart.warehouse.root", None) or f"{checkpoint_dir(spark).rstrip('/')}/tiermart-warehouse"
+    name = warehouse_id(source_dir, as_of)
+    key = (spark.sparkContext.applicationId, f"{base.rstrip('/')}/{name}")
     with _lock:
         if key not in _warehouses:
-            _warehouses[key] = Warehouse(spark, warehouse_root(spark, key[1], as_of))
+            _warehouses[key] = Warehouse(spark, key[1], namespace_prefix=f"{name}_")
         return _warehouses[key]
 
 
+def stored_table(
+    spark: SparkSession, source_dir: str, layer: str, name: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """One bronze or silver table; loads just that feed if it is missing."""
+    wh = session_warehouse(spark, source_dir, as_of)
+    _load_missing(wh, source_dir, as_of, (name,), layer == "silver")
+    return wh.table(layer, name)
+
+
+def _load_missing(wh: Warehouse, source_dir: str, as_of: dt.date, feeds: tuple[str, ...], silver: bool) -> None:
+    with _lock:
+        if missing := tuple(n for n in feeds if not wh.has("bronze", n)):
+            load_bronze(wh, source_dir, feeds=missing)
+        if silver and (missing := tuple(n for n in feeds if not wh.has("silver", n))):
+            load_silver(wh, as_of, missing)
+
+
 def loaded_warehouse(
     spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> Warehouse:
-    """The warehouse for ``source_dir``, refreshed once if its star is not published yet."""
+    """The warehouse for ``source_dir`` with every layer, refreshed once if anything is missing."""
     wh = session_warehouse(spark, source_dir, as_of)
     with _lock:
-        if not all(wh.has("gold", t) for t in STAR_TABLES):
+        if not all(wh.has("gold", t) for t in (*STAR_TABLES, *REPORT_VIEWS)):
             refresh(wh, source_dir, as_of)
     return wh
 
 
 def published_star(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
-    """The stored star of ``source_dir``; loads the warehouse on first use."""
-    wh = loaded_warehouse(spark, source_dir, as_of)
+    """The stored star of ``source_dir``; loads what it takes on first use."""
+    wh = session_warehouse(spark, source_dir, as_of)
+    with _lock:
+        if not all(wh.has("gold", t) for t in STAR_TABLES):
+            _load_missing(wh, source_dir, as_of, FEEDS, silver=True)
+            load_gold(wh, as_of)
     return Star(
         fact_sales=wh.table("gold", "fact_sales"),
         dim_customers=wh.table("gold", "dim_customers"),

@@ -7,9 +7,13 @@ naming its folder is appended to the catalog log ``<root>/_catalog``, itself a
 Parquet table. Objects that must change together (the three star tables) are
 published by one append of one file, so readers see all of them or none.
 
-The session catalog mirrors the current versions: a database per layer, an
-external table per stored table and a view per published view, so SQL users
-can query ``gold.fact_sales`` or ``gold.report_customers`` directly.
+SQL users query the same versions as ``gold.fact_sales`` or
+``gold.report_customers``. These names are views that look up the current
+version in the catalog log whenever they are read, so a publication switches
+all of them at once, in every session.
+
+A table can also grow: ``append`` writes just the new rows, and the table's
+current version is then made of several folders.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,10 +40,15 @@ CATALOG_SCHEMA = StructType([
     StructField("load_id", StringType()),
 ])
 
+VERSION = "version"  # names the folders of a table's versions; Spark reads it as a partition column
+
 
 @dataclass(frozen=True)
 class Entry:
-    """One published object: a stored table (``location``) or a view (``definition``)."""
+    """One published object: a stored table or a view (``definition``).
+
+    ``location`` holds the table's folders, one a line.
+    """
 
     layer: str
     table_name: str
@@ -96,13 +105,13 @@ class Warehouse:
         for entry in self._current.values():
             self._register(entry)
 
-    def publish(self, entries: list[Entry]) -> None:
+    def publish(self, entries: list[Entry], load_id: str | None = None) -> None:
         """Make ``entries`` current together: one append of one file to the catalog log."""
         if not entries:
             return
         now = dt.datetime.now()
         seq = time.time_ns()
-        load_id = uuid.uuid4().hex
+        load_id = load_id or uuid.uuid4().hex
         rows = [
             (e.layer, e.table_name, e.kind, e.location, e.definition, e.row_count, now, seq, load_id)
             for e in entries
@@ -119,6 +128,14 @@ class Warehouse:
         """Current objects, optionally of the given layers only."""
         return [e for (layer, _), e in sorted(self._current.items()) if layers is None or layer in layers]
 
+    def has_load(self, load_id: str) -> bool:
+        """Whether a publication with this ``load_id`` is in the catalog log."""
+        try:
+            log = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
+        except AnalysisException:
+            return False
+        return not log.filter(F.col("load_id") == load_id).isEmpty()
+
     def has(self, layer: str, table_name: str) -> bool:
         return (layer, table_name) in self._current
 
@@ -136,17 +153,23 @@ class Warehouse:
             raise KeyError(f"{layer}.{table_name} has not been published under {self.root}") from None
         if entry.kind == "view":
             return self.spark.table(self.qualified(layer, table_name))
-        # A version folder never changes once written, so its file listing and
-        # schema are resolved once and the frame is reused.
-        if entry.location not in self._frames:
-            self._frames[entry.location] = self.spark.read.parquet(entry.location)
-        return self._frames[entry.location]
+        return self.read(entry.location)
+
+    def read(self, location: str) -> DataFrame:
+        """The rows of a table version, published or not.
+
+        Its folders never change once written, so their file listing and
+        schema are resolved once and the frame is reused.
+        """
+        if location not in self._frames:
+            self._frames[location] = self.spark.read.parquet(*location.split("\n"))
+        return self._frames[location]
 
     # ------------------------------------------------------------- writing
 
     def new_location(self, layer: str, table_name: str) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{layer}/{table_name}/{version}"
+        return f"{self.root}/{layer}/{table_name}/{VERSION}={version}"
 
     def write(self, layer: str, table_name: str, df: DataFrame) -> Written:
         """Write ``df`` as a new, unpublished version; rows are counted during the write."""
@@ -157,6 +180,11 @@ class Warehouse:
         rows = int(counted.get["rows"])
         return Written(layer, table_name, location, rows, time.perf_counter() - started)
 
+    def extended(self, added: Written) -> Written:
+        """``added`` together with the rows of the table's current version; nothing is rewritten."""
+        now = self._current[(added.layer, added.table_name)]
+        return replace(added, location=f"{now.location}\n{added.location}", row_count=now.row_count + added.row_count)
+
     # ----------------------------------------------------- session catalog
 
     def namespace(self, layer: str) -> str:
@@ -179,11 +207,17 @@ class Warehouse:
         if entry.kind == "view":
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {entry.definition}")
             return
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{entry.location}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{entry.location}'")
+        # All versions lie in one folder; a part of a version may have a partition column of its own.
+        home, _, rest = entry.location.split("\n")[0].partition(f"/{VERSION}=")
+        part = "".join(f" AND {k} = '{v}'" for k, _, v in (x.partition("=") for x in rest.split("/")[1:]))
+        columns = ", ".join(f"`{c}`" for c in self.read(entry.location).columns)
+        current = (
+            f"SELECT max_by(location, sequence) FROM parquet.`{self.catalog_path}` "
+            f"WHERE layer = '{entry.layer}' AND table_name = '{entry.table_name}'"
+        )
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{home}` WHERE instr(({current}), {VERSION}) > 0{part}"
+        )
 
 
 def full_refresh(wh: Warehouse, layer: str, table_name: str, df: DataFrame) -> Written:
