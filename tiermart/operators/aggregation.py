@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiermart.operators.joins import left_lookup
+from tiermart.operators.joins import broadcast_limit
 
 
 def per_key(fact: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -31,12 +31,13 @@ def with_attributes(
 ) -> DataFrame:
     """Attach dimension ``attributes`` to per-key rows; unmatched keys get NULLs.
 
-    ``dim_rows``, when known, is the dimension's row count (see ``left_lookup``).
+    Rows are already totals per key, so no key is heavy and a plain join does.
+    The dimension is broadcast if its known row count ``dim_rows`` is small.
     """
-    return left_lookup(
-        partials, dim.select(F.col(key).alias("__key"), *attributes), key, "__key",
-        list(attributes), dim_rows=dim_rows,
-    )
+    lookup = dim.select(F.col(key).alias("__key"), *attributes)
+    if dim_rows is not None and dim_rows <= broadcast_limit(partials.sparkSession):
+        lookup = F.broadcast(lookup)
+    return partials.join(lookup, F.col(key) == F.col("__key"), "left").drop("__key")
 
 
 def magnitude(

@@ -27,6 +27,11 @@ def _setting(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"tiermart.{name}", str(default)))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that a join may broadcast."""
+    return _setting(spark, "broadcast.maxRows", DEFAULT_BROADCAST_ROWS)
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -67,9 +72,7 @@ def left_lookup(
     """
     spark = probe.sparkSession
     lookup = dim.select(F.col(dim_key).alias("__dim_key"), *[F.col(c) for c in take])
-    limit = max_broadcast_rows if max_broadcast_rows is not None else _setting(
-        spark, "broadcast.maxRows", DEFAULT_BROADCAST_ROWS
-    )
+    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(spark)
     out = [*[F.col(c) for c in probe.columns], *[F.col(c) for c in take]]
     small = dim_rows <= limit if dim_rows is not None else has_at_most(lookup, limit)
     if small:

@@ -31,6 +31,7 @@ from tiermart.operators.aggregation import (
     top_n,
     with_attributes,
 )
+from tiermart.operators.joins import left_lookup
 from tiermart.plans.star import Star
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -395,21 +396,22 @@ def sales_by_category_month(star: Star) -> DataFrame:
     """Monthly sales, units, lines and distinct customers per product category.
 
     Dated lines only; lines without a product and products without a category
-    form the NULL category. Category names are attached through the
-    size-checked lookup, so a large product dimension is never broadcast
-    blindly and a heavy product never sits in one task.
+    form the NULL category. Lines are first reduced to one row per month,
+    product and customer; a product with very many customers is still split
+    by the size-checked lookup.
     """
-    dated = _dated(star).select(
-        first_of_month("order_date").alias("order_month"),
-        "product_key", "customer_key", "sales_amount", "quantity",
+    reduced = _dated(star).groupBy(first_of_month("order_date").alias("order_month"), "product_key", "customer_key").agg(
+        long_sum("sales_amount").alias("sales"), long_sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")
     )
-    with_category = with_attributes(
-        dated, star.dim_products, "product_key", ["product_categories"], star.product_rows
+    products = star.dim_products.select(F.col("product_key").alias("key"), "product_categories")
+    with_category = left_lookup(
+        reduced, products, "product_key", "key", ["product_categories"],
+        key_counts_from=star.fact_sales, dim_rows=star.product_rows,
     )
     return with_category.groupBy("order_month", "product_categories").agg(
-        long_sum("sales_amount").alias("total_sales"),
-        long_sum("quantity").alias("total_quantity"),
-        F.count(F.lit(1)).alias("total_lines"),
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("lines").alias("total_lines"),
         F.count_distinct("customer_key").alias("total_customers"),
     )
 

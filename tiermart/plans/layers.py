@@ -8,12 +8,10 @@ silver. ``tiermart.warehouse`` stores the same results as versioned tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.plans.silver import DEFAULT_AS_OF, SILVER_BUILDERS, silver_sales
-from tiermart.plans.star import Star, dim_customers, dim_products, fact_sales
 from tiermart.sources.conform import conform_feed
 from tiermart.sources.feeds import read_feed
 
@@ -35,16 +33,3 @@ def silver_sales_as_written(
 ) -> DataFrame:
     """Silver sales as the legacy load stores them (ship date in the due date)."""
     return silver_sales(bronze_rows(spark, source_dir, "crm_sales_details"), as_of, as_written=True)
-
-
-def star_from_silver(silver: Mapping[str, DataFrame]) -> Star:
-    """The star derived from the six silver tables (dimension keys are computed eagerly)."""
-    customers = dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
-    )
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return Star(
-        fact_sales=fact_sales(silver["crm_sales_details"], products, customers),
-        dim_customers=customers,
-        dim_products=products,
-    )

@@ -92,12 +92,6 @@ AUDIT = _schema(
     ("seconds", DoubleType()),
 )
 
-REJECTS = _schema(("table_name", S), ("column_name", S), ("value", S), ("value_length", I))
-
-QUALITY = _schema(("check_name", S), ("violation_count", L), ("passed", BooleanType()))
-
-INVENTORY = _schema(("layer", S), ("table_name", S), ("kind", S), ("row_count", L))
-
 
 def text_columns(schema: StructType) -> list[str]:
     """Names of the string columns of a schema, in order."""

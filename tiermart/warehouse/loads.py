@@ -269,7 +269,8 @@ def load_arrivals(
         star[name] = _write_star_table(
             wh, name, lambda t: wh.read(silver[t].location) if t in silver else wh.table("silver", t), star
         )
-    wh.publish([*entries, *(w.entry() for w in star.values())], load_id)
+    entries += [w.entry() for w in star.values()]
+    wh.publish(entries, load_id)
     _record(wh, [(e.layer, e.table_name, e.row_count, "ok", None, 0.0) for e in entries])
     return True
 
