@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tiermart.plans.layers import bronze_rows, silver_table
+from tiermart.streaming import upsert
+from tiermart.streaming.arrivals import stream_arrivals
 from tiermart.streaming.sales import latest_snapshot, monthly_totals, stream_monthly_sales, stream_sales_to_silver
 from tiermart.streaming.upsert import merge_customers, read_customer_table
+from tiermart.warehouse import loads
+from tiermart.warehouse.storage import Warehouse
 
 
 def _split(spark, path: str, parts: int):
@@ -51,3 +56,34 @@ def test_customer_merge_is_order_independent(spark, tiny_dir, scratch):
     # Replaying a batch, even with another bucket setting, changes nothing.
     merge_customers(spark, f"{scratch}/a", parts.filter(F.col("__part") == 1).drop("__part"), buckets=7)
     assert _rows(read_customer_table(spark, f"{scratch}/a")) == expected
+
+
+def test_merge_stopped_before_it_replaces_buckets_is_finished_by_the_next(spark, tiny_dir, scratch, monkeypatch):
+    feed = bronze_rows(spark, tiny_dir, "crm_cust_info")
+    half = lambda i: feed.filter(F.pmod(F.xxhash64(*feed.columns), F.lit(2)) == i)
+    merge_customers(spark, f"{scratch}/t", half(0), buckets=2)
+
+    def stopped(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_replace_buckets", stopped)
+        with pytest.raises(OSError):
+            merge_customers(spark, f"{scratch}/t", half(1))
+    merge_customers(spark, f"{scratch}/t", half(0).limit(1))
+    assert _rows(read_customer_table(spark, f"{scratch}/t")) == _rows(silver_table(spark, tiny_dir, "crm_cust_info"))
+
+
+def test_streamed_sales_reach_the_star_and_misfits_the_quarantine(spark, tiny_dir, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", namespace_prefix="arrivals_")
+    loads.refresh(wh, tiny_dir)
+    before = wh.row_count("gold", "fact_sales"), wh.row_count("quarantine", "crm_sales_details")
+    line = spark.read.parquet(f"{tiny_dir}/crm_sales_details.parquet").limit(1)
+    # Two lines made up for the test: one fits, the other's order number is too long.
+    new = line.withColumn("sls_ord_num", F.explode(F.array(F.lit("SO-NEW"), F.lit("x" * 60))))
+    new.write.parquet(f"{scratch}/in/part-0")
+    for _ in range(2):
+        stream_arrivals(wh, "crm_sales_details", f"{scratch}/in/part-*", f"{scratch}/cp").awaitTermination()
+    assert wh.table("gold", "fact_sales").filter("order_number = 'SO-NEW'").count() == 1
+    assert wh.table("quarantine", "crm_sales_details").filter(F.length("sls_ord_num") == 60).count() == 1
+    assert (wh.row_count("gold", "fact_sales"), wh.row_count("quarantine", "crm_sales_details")) == (before[0] + 1, before[1] + 1)

@@ -7,7 +7,6 @@ characters in the feed contracts; ``conform_schema`` enforces that limit.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     DateType,
     DoubleType,

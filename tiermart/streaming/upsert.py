@@ -10,13 +10,18 @@ the same whatever the batch sizes or their order, and replaying a batch after
 a restart changes nothing. The table keeps the source values of the tie-break
 columns beside the cleansed ones, so later batches compare like with like.
 
-``stream_customer_batches`` applies batch files as they land, one
-micro-batch each, through ``foreachBatch``.
+Merged buckets are first written aside and noted in the table's ``_merges``
+log. Replacing the table's buckets comes after that, and a stop in between is
+made good by the next merge, so no customer is lost.
+
+``stream_customer_batches`` applies batch files as they land through
+``foreachBatch``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiermart.operators.cleansing import keep_latest
-from tiermart.operators.ordering import bucket_count
+from tiermart.operators.ordering import bucket_count, checkpoint_dir
 from tiermart.plans.silver import CUSTOMER_TIE_BREAK, DEFAULT_AS_OF, cleanse_customers
 from tiermart.sources.conform import fits
 from tiermart.sources.schemas import BRONZE, SILVER
@@ -34,6 +39,7 @@ CUSTOMERS = "crm_cust_info"
 TIE_BREAK = CUSTOMER_TIE_BREAK
 _SOURCE = {c: f"src_{c}" for c in ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")}
 BUCKET = "bucket"
+MERGES = "merged string, finished boolean"
 
 
 def _bucket(buckets: int):
@@ -75,6 +81,32 @@ def read_customer_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*SILVER[CUSTOMERS].names)
 
 
+def _note(spark: SparkSession, table_dir: str, merged: str, finished: bool) -> None:
+    spark.createDataFrame([(merged, finished)], MERGES).coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/_merges")
+
+
+def _replace_buckets(spark: SparkSession, table_dir: str, merged: str) -> None:
+    """Put the merged buckets in place of the table's; repeating it changes nothing."""
+    (
+        spark.read.parquet(merged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(table_dir)
+    )
+    _note(spark, table_dir, merged, finished=True)
+
+
+def _finish_stopped_merge(spark: SparkSession, table_dir: str) -> None:
+    try:
+        log = spark.read.schema(MERGES).parquet(f"{table_dir.rstrip('/')}/_merges")
+    except AnalysisException:
+        return
+    # Merges run one after the other, so at most the last one is unfinished.
+    for row in log.groupBy("merged").agg(F.max("finished").alias("done")).filter("NOT done").collect():
+        _replace_buckets(spark, table_dir, row.merged)
+
+
 def merge_customers(
     spark: SparkSession,
     table_dir: str,
@@ -89,24 +121,22 @@ def merge_customers(
     table is created; later merges keep the table's own count.
     """
     n = _bucket_count(spark, table_dir, buckets)
+    _finish_stopped_merge(spark, table_dir)
     rows = batch.select(*BRONZE[CUSTOMERS].names).filter(fits(BRONZE[CUSTOMERS]))
-    touched = rows.filter(F.col("cst_id").isNotNull()).select(_bucket(n).alias(BUCKET)).distinct()
+    # At most one number per bucket; as literals they prune the table's folders.
+    touched = [r[0] for r in rows.filter(F.col("cst_id").isNotNull()).select(_bucket(n)).distinct().collect()]
     try:
-        stored = spark.read.parquet(table_dir)
-        current = _as_source(stored.join(F.broadcast(touched), BUCKET, "left_semi"))
+        current = _as_source(spark.read.parquet(table_dir).filter(F.col(BUCKET).isin(touched)))
     except AnalysisException:
         current = rows.limit(0)
     # The newest row per id is a minimum over a total order, so reducing the
     # stored winners and the raw batch rows together gives the same table as
     # reducing the batch first.
     merged = keep_latest(current.unionByName(rows), ["cst_id"], "cst_create_date", TIE_BREAK)
-    out = _as_stored(merged, as_of, n).checkpoint(eager=True)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
+    aside = f"{checkpoint_dir(spark).rstrip('/')}/customer-merge-{uuid.uuid4().hex}"
+    _as_stored(merged, as_of, n).write.parquet(aside)
+    _note(spark, table_dir, aside, finished=False)
+    _replace_buckets(spark, table_dir, aside)
 
 
 def stream_customer_batches(
