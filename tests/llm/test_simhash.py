@@ -89,3 +89,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter({1: 1, 3: 1, 6: 1, 8: 1, 9: 1, 11: 1, 12: 1})
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_without_or_with_one_id_all_stay(spark):
+    # Made-up texts: three unlike ones, each without an id, under a shared one, and repeated.
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue")]
+    docs = spark.createDataFrame([(None, t) for t in texts[:2]] * 2 + [(5, t) for t in texts[1:]] * 2, "doc_id long, text string")
+    assert Counter(map(tuple, keep_one_each(docs).collect())) == Counter([(None, texts[0]), (5, texts[1]), (5, texts[2])])

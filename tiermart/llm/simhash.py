@@ -23,7 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.llm.components import components, spanning_links
@@ -52,15 +52,17 @@ def fingerprint(text: bytes, shingle: int, chunk: int = 1 << 16) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
-    """``id`` and the fingerprint as a signed bigint, for every row."""
+def fingerprints(docs: DataFrame, text: str, shingle: int, *keys: Column) -> DataFrame:
+    """``keys``, which are bigints, and the fingerprint as a signed bigint, for every row."""
+    rows = docs.select(*keys, utf8(F.col(text)).alias("t"))
+    names = [*rows.columns[:-1], "fingerprint"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            found = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column(batch.num_columns - 1)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.view(np.int64))], names)
 
-    return docs.select(F.col(key).cast("long").alias("id"), utf8(F.col(text)).alias("t")).mapInArrow(run, "id long, fingerprint long")
+    return rows.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def _syndrome(x: np.ndarray) -> np.ndarray:
@@ -161,6 +163,14 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long")
 
 
+def rooted(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct`` fingerprints, with their other columns, and ``root``, the smallest fingerprint each is linked to."""
+    if distance // len(BLOCKS) > 1:
+        raise ValueError("the anchors cover distances of up to 5 bits")
+    found = components(near_links(distinct, distance)).select(F.col("node").alias("fingerprint"), "component")
+    return distinct.join(found, "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint")).drop("component")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
     """Each row's fingerprint and near-duplicate component.
 
@@ -170,14 +180,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     rows each return a row. A NULL id never names a component unless no linked
     row has an id. An empty table gives an empty result.
     """
-    if distance // len(BLOCKS) > 1:
-        raise ValueError("the anchors cover distances of up to 5 bits")
-    marked = stored(fingerprints(docs, key, text, shingle), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    found = components(near_links(distinct, distance)).select(F.col("node").alias("fingerprint"), "component")
-    tied = distinct.join(found, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
-    )
+    marked = stored(fingerprints(docs, text, shingle, F.col(key).cast("long").alias("id")), "fingerprints")
+    tied = rooted(marked.groupBy("fingerprint").agg(F.min("id").alias("first")), distance)
     firsts = tied.groupBy("root").agg(F.min("first").alias("component"))
     named = tied.join(firsts, "root").select("fingerprint", "component")
     return marked.join(named, "fingerprint").select("id", "fingerprint", "component")
@@ -186,14 +190,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_one_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document of each near-duplicate component, with its columns unchanged.
 
-    The smallest ``doc_id`` stays; of rows that repeat it, one. Rows without a
-    ``doc_id`` stay only if nothing they link to has one, and then one each.
+    The smallest ``doc_id`` stays, and of unlike texts that share it the one
+    with the smallest hash; of rows that repeat it, one. Rows without a
+    ``doc_id`` come last. Components are told apart by their texts alone, so
+    unlike texts stay even if they share a ``doc_id`` or have none.
     """
-    found = near_duplicates(docs, shingle=shingle, distance=distance)
-    kept = found.filter(F.col("id").eqNullSafe(F.col("component"))).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]))
-    single = rows.filter("n = 1").select(docs.columns)
-    return single.unionByName(rows.filter("n > 1").select(docs.columns).dropDuplicates(["doc_id"]))
+    place = [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version")]
+    marked = stored(fingerprints(docs, "text", shingle, *place), "fingerprints")
+    rows = marked.groupBy("fingerprint", "id", "version").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.isnull("id").alias("nameless"), "id", "version", "n"))
+    distinct = stored(rows.groupBy("fingerprint").agg(first.alias("first")), "first-of-fingerprint")
+    kept = rooted(distinct, distance).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    chosen = docs.select(F.struct(*docs.columns).alias("row"), *place).join(
+        kept.select(F.col("id").alias("kept_id"), F.col("version").alias("kept_version"), "n"),
+        F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("version") == F.col("kept_version")),
+    )
+    single = chosen.filter("n = 1").select("row.*")
+    return single.unionByName(chosen.filter("n > 1").dropDuplicates(["id", "version"]).select("row.*"))
 
 
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
