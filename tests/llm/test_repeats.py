@@ -5,6 +5,7 @@ import random
 
 import pytest
 from odd import SCHEMA, rows
+from pyspark.sql import functions as F
 
 from tiermart.llm import repeats
 from tiermart.llm.repeats import drop_repeats, mark_repeats, repeat_digests
@@ -71,3 +72,11 @@ def test_odd_rows_keep_columns_and_valid_texts(spark):
     left = {r.doc_id: (r.text, r.n_chars) for r in out.collect()}
     assert left[7] == (" tail", 5) and left[21] == ("x", 1)
     assert drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_without_id_never_share_spans(spark):
+    # Made-up texts; two of so many have the same 32-bit hash.
+    texts = spark.range(400_000).select(F.sha2(F.col("id").cast("string").cast("binary"), 512).alias("text"))
+    one, other = texts.groupBy(F.hash(F.col("text").cast("binary"))).agg(F.collect_list("text").alias("same")).filter("size(same) = 2").first().same
+    docs = spark.createDataFrame([(1, one + "."), (None, one), (None, other)], "doc_id long, text string")
+    assert {r.text: len(r.removed) for r in mark_repeats(docs).collect()} == {one + ".": 0, one: 1, other: 0}

@@ -90,7 +90,7 @@ PLACE = ["doc", "version", "start"]  # a position; ``version`` tells apart rows
 
 
 def _identity(key: Column, text: Column) -> list[Column]:
-    return [F.coalesce(key.cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.hash(text).alias("version")]
+    return [F.coalesce(key.cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text).alias("version")]
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _anchors(docs: DataFrame) -> DataFrame:
                     ["anchor", "content", "doc", "version", "run"],
                 )
 
-    return docs.mapInArrow(run, "anchor long, content long, doc long, version int, run long")
+    return docs.mapInArrow(run, "anchor long, content long, doc long, version long, run long")
 
 
 def _ranked(anchors: DataFrame) -> DataFrame:
@@ -148,12 +148,12 @@ def _ranked(anchors: DataFrame) -> DataFrame:
             if len(out):
                 decided = np.arange(len(out)) < told.sum()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[:, 0]), pa.array(out[:, 2]), pa.array(out[:, 3].astype(np.int32)), pa.array(out[:, 4] >> 8), pa.array((out[:, 4] & 255).astype(np.int32)), pa.array(decided)],
+                    [pa.array(out[:, 0]), pa.array(out[:, 2]), pa.array(out[:, 3]), pa.array(out[:, 4] >> 8), pa.array((out[:, 4] & 255).astype(np.int32)), pa.array(decided)],
                     ["anchor", *PLACE, "count", "decided"],
                 )
 
     ordered = anchors.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "version", "run")
-    return ordered.mapInArrow(run, "anchor long, doc long, version int, start long, count int, decided boolean")
+    return ordered.mapInArrow(run, "anchor long, doc long, version long, start long, count int, decided boolean")
 
 
 def _contents(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def _contents(docs: DataFrame, runs: DataFrame) -> DataFrame:
             )
 
     joined = docs.join(of_doc, ["doc", "version"]).select("doc", "version", "bytes", "runs")
-    return joined.mapInArrow(run, "anchor long, doc long, version int, start long, content binary")
+    return joined.mapInArrow(run, "anchor long, doc long, version long, start long, content binary")
 
 
 def doubled_ranks(data: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,7 +243,7 @@ def _windows(contents: DataFrame) -> DataFrame:
             yield from compare(pa.Table.from_batches(held))
 
     ordered = contents.repartition("anchor").sortWithinPartitions("anchor", *PLACE)
-    return ordered.mapInArrow(run, "doc long, version int, start long, count int")
+    return ordered.mapInArrow(run, "doc long, version long, start long, count int")
 
 
 def mark_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -278,7 +278,7 @@ def mark_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 spans.append(out)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, kind)], ["doc", "version", "removed"])
 
-    spans = of_doc.mapInArrow(merge, "doc long, version int, removed array<struct<start: long, end: long>>")
+    spans = of_doc.mapInArrow(merge, "doc long, version long, removed array<struct<start: long, end: long>>")
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), *_identity(F.col(key), content))
     return rows.join(spans, ["doc", "version"], "left").select(
         *[F.col("row").getField(c).alias(c) for c in others], utf8(F.col("row").getField(text)).alias("bytes"),
