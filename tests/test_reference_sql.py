@@ -15,6 +15,7 @@ import pytest
 from tiermart import jobs
 from tiermart.plans import analytics_sql as A
 from tiermart.plans import behaviour_sql as B
+from tiermart.plans import performance_sql as P
 from tiermart.plans import quality_sql as Q
 from tiermart.plans import reports_sql as R
 from tiermart.plans import silver_sql as S
@@ -82,6 +83,8 @@ CASES = {
     "bought_together": (jobs.bought_together, B.BOUGHT_TOGETHER_SQL),
     "customer_cohorts": (jobs.customer_cohorts, B.CUSTOMER_COHORTS_SQL),
     "late_sales_lines": (jobs.late_sales_lines, B.LATE_SALES_LINES_SQL),
+    "yearly_product_margin": (jobs.yearly_product_margin, P.YEARLY_PRODUCT_MARGIN_SQL),
+    "sales_cube": (jobs.sales_cube, P.SALES_CUBE_SQL),
     "check_primary_key": (jobs.check_primary_key, Q.CHECK_PRIMARY_KEY_SQL),
     "check_whitespace": (jobs.check_whitespace, Q.CHECK_WHITESPACE_SQL),
     "check_non_negative": (jobs.check_non_negative, Q.CHECK_NON_NEGATIVE_SQL),

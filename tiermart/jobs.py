@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.plans import analytics, behaviour, reports
+from tiermart.plans import analytics, behaviour, performance, reports
 from tiermart.plans import quality as checks
 from tiermart.plans.silver import DEFAULT_AS_OF
 from tiermart.plans.silver import silver_sales as plan_silver_sales
@@ -23,6 +23,7 @@ from tiermart.sources.profile import profile_tables
 from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads
 from tiermart.warehouse.session import loaded_warehouse, published_star, session_warehouse, stored_table
+from tiermart.warehouse.storage import full_refresh
 
 # ------------------------------------------------------------------ sources
 
@@ -205,6 +206,7 @@ cost_segments = _over_star(analytics.cost_segments)
 customer_segments = _over_star(analytics.customer_segments)
 check_foreign_keys = _over_star(checks.missing_dimensions)
 customer_cohorts = _over_star(behaviour.customer_cohorts)
+sales_cube = _over_star(performance.sales_cube)
 
 
 def customer_age_range(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -224,6 +226,19 @@ def bought_together(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
     return behaviour.bought_together(silver_sales(spark, data_dir, as_of))
 
 
+def yearly_product_margin(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales, cost and gross margin per year and product, at the cost valid on each order date."""
+    return performance.yearly_product_margin(silver_sales(spark, data_dir, as_of), silver_products(spark, data_dir, as_of))
+
+
+def order_value_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Typical and high order values per month and year, from monthly summaries stored beside gold."""
+    sales = silver_sales(spark, data_dir, as_of)
+    wh = session_warehouse(spark, data_dir, as_of)
+    stored = full_refresh(wh, "summaries", "monthly_order_values", performance.monthly_order_values(sales))
+    return performance.order_value_quantiles(wh.read(stored.location))
+
+
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales lines that arrived after lines with later order dates."""
     return behaviour.late_sales_lines(spark.read.parquet(f"{data_dir.rstrip('/')}/crm_sales_deliveries.parquet"))
