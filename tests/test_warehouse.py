@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tiermart import jobs
 from tiermart.sources.schemas import FEEDS
-from tiermart.warehouse import loads
+from tiermart.warehouse import loads, storage
 from tiermart.warehouse.session import warehouse_id
 from tiermart.warehouse.storage import Warehouse
 
@@ -120,3 +122,87 @@ def test_arrivals_in_any_rounds_equal_one_full_load(spark, tiny_dir, scratch):
     for grown in (reopened.table("gold", "fact_sales"), spark.table("grown_gold.fact_sales")):
         assert grown.exceptAll(whole).isEmpty() and whole.exceptAll(grown).isEmpty()
     assert spark.table("grown_bronze.crm_sales_details").count() == jobs.silver_sales(spark, tiny_dir).count()
+
+
+def _rows(df) -> Counter:
+    return Counter(map(tuple, df.collect()))
+
+
+def test_new_sales_lines_are_appended_to_the_fact(spark, tiny_dir, scratch):
+    wh = Warehouse(spark, scratch, namespace_prefix="lines_")
+    loads.refresh(wh, tiny_dir)
+    before = {t: wh.location("gold", t) for t in loads.STAR_TABLES}
+    lines = spark.read.parquet(f"{tiny_dir}/crm_sales_deliveries.parquet").drop("sls_received_at")
+    loads.load_arrivals(wh, "lines", {"crm_sales_details": lines})
+    after = {t: wh.location("gold", t) for t in loads.STAR_TABLES}
+    assert {t for t in before if before[t] != after[t]} == {"fact_sales"}
+    assert after["fact_sales"].split("\n")[:-1] == [before["fact_sales"]]
+    changes = wh.table("changes", "fact_sales")
+    assert changes.count() == wh.read(after["fact_sales"].split("\n")[-1]).count() > 0
+    assert changes.filter("change <> 'added'").isEmpty()
+
+
+def test_listed_changes_lead_from_one_fact_to_the_next(spark, tiny_dir, scratch):
+    customers = spark.read.parquet(f"{tiny_dir}/crm_cust_info.parquet")
+    later = F.coalesce(F.col("cst_create_date") >= "2022-01-01", F.lit(False))
+    for name in FEEDS:
+        rows = customers.filter(~later) if name == "crm_cust_info" else spark.read.parquet(f"{tiny_dir}/{name}.parquet")
+        rows.write.parquet(f"{scratch}/feeds/{name}.parquet")
+    wh = Warehouse(spark, f"{scratch}/wh", namespace_prefix="listed_")
+    loads.refresh(wh, f"{scratch}/feeds")
+
+    def shown() -> Counter:
+        star = {t: wh.table("gold", t) for t in loads.STAR_TABLES}
+        fact = star["fact_sales"].join(star["dim_products"].select("product_key", "product_id"), "product_key", "left")
+        fact = fact.join(star["dim_customers"].select("customer_key", "customer_id"), "customer_key", "left")
+        return _rows(fact.select("order_number", "product_id", "customer_id", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price"))
+
+    before = shown()
+    lines = spark.read.parquet(f"{tiny_dir}/crm_sales_deliveries.parquet").drop("sls_received_at")
+    loads.load_arrivals(wh, "both", {"crm_cust_info": customers.filter(later), "crm_sales_details": lines})
+    after = shown()
+    listed = _rows(wh.table("changes", "fact_sales"))
+    split = lambda change: Counter({r[1:]: n for r, n in listed.items() if r[0] == change})
+    assert split("added") == after - before and split("removed") == before - after
+    assert split("removed") and split("added")
+
+
+def test_arrivals_can_be_loaded_again_after_a_full_load(spark, tiny_dir, scratch):
+    wh = Warehouse(spark, scratch, namespace_prefix="again_and_again_")
+    lines = spark.read.parquet(f"{tiny_dir}/crm_sales_deliveries.parquet").drop("sls_received_at")
+    counts = []
+    for _ in range(2):
+        loads.refresh(wh, tiny_dir)
+        counts.append(wh.row_count("gold", "fact_sales"))
+        assert loads.load_arrivals(wh, "lines", {"crm_sales_details": lines})
+        assert not loads.load_arrivals(wh, "lines", {"crm_sales_details": lines})
+        counts.append(wh.table("gold", "fact_sales").count())
+    assert counts[:2] == counts[2:] and counts[0] < counts[1]
+
+
+def test_many_small_arrivals_are_merged_into_one_folder(spark, tiny_dir, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "MOST_FOLDERS", 3)
+    wh = Warehouse(spark, scratch, namespace_prefix="merged_")
+    loads.refresh(wh, tiny_dir)
+    start = wh.row_count("gold", "fact_sales")
+    line = spark.read.parquet(f"{tiny_dir}/crm_sales_deliveries.parquet").drop("sls_received_at").limit(1)
+    for i in range(4):
+        loads.load_arrivals(wh, f"line {i}", {"crm_sales_details": line})
+    for layer, name in (("gold", "fact_sales"), ("bronze", "crm_sales_details"), ("silver", "crm_sales_details")):
+        assert wh.location(layer, name).count("\n") < 3
+        assert spark.table(f"merged_{layer}.{name}").count() == wh.row_count(layer, name)
+    assert wh.row_count("gold", "fact_sales") == start + 4
+
+
+def test_failed_arrivals_are_audited(spark, tiny_dir, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch, namespace_prefix="unloaded_")
+    loads.refresh(wh, tiny_dir)
+
+    def stopped(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(wh, "publish", stopped)
+    with pytest.raises(loads.LoadError):
+        loads.load_arrivals(wh, "late", {"crm_sales_details": spark.read.parquet(f"{tiny_dir}/crm_sales_details.parquet")})
+    failed = loads.audit_log(wh).filter("status = 'failed'").collect()
+    assert [r.table_name for r in failed] == ["crm_sales_details"] and "late: stopped" in failed[0].error

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiermart.operators.ordering import bucket_count
+from tiermart.plans.changes import Dimensions, fact_changes
 from tiermart.plans.quality import quality_report
 from tiermart.plans.reports import report_customers_sql, report_products_sql
 from tiermart.plans.silver import DEFAULT_AS_OF, SILVER_BUILDERS
@@ -244,35 +245,68 @@ def load_arrivals(
 
     ``arrivals`` maps feed names to rows in feed form. Bronze grows by the
     conforming rows and quarantine by the others. Sales lines are cleansed one
-    by one, so silver sales grow by the new ones; other silver tables compare
-    rows and are rebuilt. Surrogate keys shift when customers are added, so
-    the star is built anew. All of it becomes current in one publication that
+    by one, so silver sales grow by the new ones, and so does the fact as long
+    as only sales lines arrive. Other silver tables compare rows and are
+    rebuilt, and with them the star, since new customers shift the surrogate
+    keys. The fact rows that the load adds or removes are listed in
+    ``changes.fact_sales``, which always holds those of the latest load. All of it becomes current in one publication that
     also carries ``load_id``: after a stop at any point, loading the same rows
     again completes the load or finds it done.
+
+    A full bronze load replaces its feeds by what the source folder holds. Rows
+    that arrived before it and aren't in that folder are gone with it, and can
+    be loaded again under their old ``load_id``.
     """
-    if wh.has_load(load_id):
+    arrivals = {name: rows for name, rows in arrivals.items() if not wh.has_load(load_id, "bronze", name)}
+    if not arrivals:
         return False
-    bronze: dict[str, Written] = {}
-    silver: dict[str, Written] = {}
     entries: list[Entry] = []
+    started = time.perf_counter()
+    try:
+        entries += _arrived(wh, arrivals, as_of)
+        wh.publish(entries, load_id)
+    except Exception as exc:
+        rows = [("bronze", name, None, "failed", f"{load_id}: {exc}", time.perf_counter() - started) for name in arrivals]
+        _record(wh, rows)
+        raise LoadError(f"load {load_id} failed: {exc}", rows) from exc
+    seconds = time.perf_counter() - started
+    _record(wh, [(e.layer, e.table_name, e.row_count, "ok", None, seconds) for e in entries])
+    return True
+
+
+def _arrived(wh: Warehouse, arrivals: Mapping[str, DataFrame], as_of: dt.date) -> list[Entry]:
+    """The versions of all tables that new feed rows change, written but not published."""
+    tables: list[Written] = []
+    silver = {name: wh.table("silver", name) for name in FEEDS}
+    old_sales = silver["crm_sales_details"]
+    new_sales = old_sales.limit(0)
     for name, rows in arrivals.items():
         good, misfit = _write_feed(wh, name, typed(rows, name))
-        bronze[name] = wh.extended(good)
-        entries += [bronze[name].entry(), wh.extended(misfit).entry()]
+        bronze = wh.extended(good)
         if name == "crm_sales_details":
-            silver[name] = wh.extended(wh.write("silver", name, SILVER_BUILDERS[name](wh.read(good.location), as_of)))
+            added = wh.write("silver", name, SILVER_BUILDERS[name](wh.read(good.location), as_of))
+            new_sales, built = wh.read(added.location), wh.extended(added)
         else:
-            silver[name] = wh.write("silver", name, SILVER_BUILDERS[name](wh.read(bronze[name].location), as_of))
-        entries.append(silver[name].entry())
-    star: dict[str, Written] = {}
-    for name in STAR_TABLES:
-        star[name] = _write_star_table(
-            wh, name, lambda t: wh.read(silver[t].location) if t in silver else wh.table("silver", t), star
-        )
-    entries += [w.entry() for w in star.values()]
-    wh.publish(entries, load_id)
-    _record(wh, [(e.layer, e.table_name, e.row_count, "ok", None, 0.0) for e in entries])
-    return True
+            built = wh.write("silver", name, SILVER_BUILDERS[name](wh.read(bronze.location), as_of))
+        silver[name] = wh.read(built.location)
+        tables += [bronze, wh.extended(misfit), built]
+    before = _dimensions(wh, {t: Written("gold", t, wh.location("gold", t), wh.row_count("gold", t), 0.0) for t in STAR_TABLES[:2]})
+    if set(arrivals) == {"crm_sales_details"}:
+        lines = fact_sales(new_sales, before.products, before.customers, before.product_rows, before.customer_rows)
+        tables.append(wh.extended(wh.write("gold", "fact_sales", lines)))
+        changes = fact_changes(old_sales, new_sales, before)
+    else:
+        star: dict[str, Written] = {}
+        for name in STAR_TABLES:
+            star[name] = _write_star_table(wh, name, silver.__getitem__, star)
+        tables += star.values()
+        changes = fact_changes(old_sales, new_sales, before, _dimensions(wh, star))
+    return [t.entry() for t in (*tables, wh.write("changes", "fact_sales", changes))]
+
+
+def _dimensions(wh: Warehouse, star: Mapping[str, Written]) -> Dimensions:
+    products, customers = star["dim_products"], star["dim_customers"]
+    return Dimensions(wh.read(products.location), wh.read(customers.location), products.row_count, customers.row_count)
 
 
 def _create_view(wh: Warehouse, name: str, as_of: dt.date) -> Entry:

@@ -40,6 +40,8 @@ CATALOG_SCHEMA = StructType([
     StructField("load_id", StringType()),
 ])
 
+REPLACED = "replaced whole "  # begins the load ids of publications that leave nothing of the versions before
+MOST_FOLDERS = 64  # of one table version, before they are merged
 VERSION = "version"  # names the folders of a table's versions; Spark reads it as a partition column
 
 
@@ -111,7 +113,7 @@ class Warehouse:
             return
         now = dt.datetime.now()
         seq = time.time_ns()
-        load_id = load_id or uuid.uuid4().hex
+        load_id = load_id or f"{REPLACED}{uuid.uuid4().hex}"
         rows = [
             (e.layer, e.table_name, e.kind, e.location, e.definition, e.row_count, now, seq, load_id)
             for e in entries
@@ -128,13 +130,15 @@ class Warehouse:
         """Current objects, optionally of the given layers only."""
         return [e for (layer, _), e in sorted(self._current.items()) if layers is None or layer in layers]
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a publication with this ``load_id`` is in the catalog log."""
+    def has_load(self, load_id: str, layer: str, table_name: str) -> bool:
+        """Whether a table still holds the rows of ``load_id``: it was published since the table was last replaced whole."""
         try:
             log = self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
         except AnalysisException:
             return False
-        return not log.filter(F.col("load_id") == load_id).isEmpty()
+        last = lambda these: F.coalesce(F.max(F.when(these, F.col("sequence"))), F.lit(0))
+        mine = log.filter((F.col("layer") == layer) & (F.col("table_name") == table_name))
+        return mine.agg(last(F.col("load_id") == load_id) > last(F.startswith("load_id", F.lit(REPLACED)))).first()[0]
 
     def has(self, layer: str, table_name: str) -> bool:
         return (layer, table_name) in self._current
@@ -143,6 +147,10 @@ class Warehouse:
         """Rows of the current version, as counted when it was written."""
         return self._current[(layer, table_name)].row_count
 
+    def location(self, layer: str, table_name: str) -> str:
+        """The folders of the current version, one a line."""
+        return self._current[(layer, table_name)].location
+
     # ------------------------------------------------------------- reading
 
     def table(self, layer: str, table_name: str) -> DataFrame:
@@ -171,19 +179,29 @@ class Warehouse:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         return f"{self.root}/{layer}/{table_name}/{VERSION}={version}"
 
-    def write(self, layer: str, table_name: str, df: DataFrame) -> Written:
-        """Write ``df`` as a new, unpublished version; rows are counted during the write."""
+    def write(self, layer: str, table_name: str, df: DataFrame, part: str = "") -> Written:
+        """Write ``df`` as a new, unpublished version; rows are counted during the write.
+
+        ``part`` names the partition folder that holds the rows, where a table's versions have them.
+        """
         started = time.perf_counter()
-        location = self.new_location(layer, table_name)
+        location = self.new_location(layer, table_name) + part
         counted = Observation(f"rows_{layer}_{table_name}_{uuid.uuid4().hex[:6]}")
         df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
         rows = int(counted.get["rows"])
         return Written(layer, table_name, location, rows, time.perf_counter() - started)
 
     def extended(self, added: Written) -> Written:
-        """``added`` together with the rows of the table's current version; nothing is rewritten."""
+        """``added`` together with the rows of the table's current version.
+
+        Nothing is rewritten until the version has many folders; they are then merged into one.
+        """
         now = self._current[(added.layer, added.table_name)]
-        return replace(added, location=f"{now.location}\n{added.location}", row_count=now.row_count + added.row_count)
+        whole = replace(added, location=f"{now.location}\n{added.location}", row_count=now.row_count + added.row_count)
+        if whole.location.count("\n") < MOST_FOLDERS:
+            return whole
+        _, slash, part = added.location.partition(f"/{VERSION}=")[2].partition("/")
+        return self.write(added.layer, added.table_name, self.read(whole.location), slash + part)
 
     # ----------------------------------------------------- session catalog
 
