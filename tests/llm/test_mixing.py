@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,7 +9,8 @@ import pytest
 from odd import SCHEMA, rows
 from pyspark.sql import functions as F
 
-from tiermart.llm.mixing import budgets, mix, source_mix
+from tiermart.llm import mixing
+from tiermart.llm.mixing import budgets, mix, mix_plan, source_mix
 
 
 def shared_out(sizes: dict[str | None, int], weights: tuple[float, ...]) -> dict[str | None, float]:
@@ -68,6 +71,36 @@ def test_better_documents_are_sampled_more_often(spark):
     assert n[0] > 1.5 * n[1] > 0
 
 
+@pytest.mark.parametrize("most_sorted", [mixing.SORTED, 3])
+def test_draw_equals_a_sort_and_a_running_sum(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(mixing, "SORTED", most_sorted)  # with 3, ranges are cut as far as they can be
+    pick = random.Random(4)
+    docs = [(s, pick.choice([0, 1, 1, 5, 400]), -math.log(pick.random()) / 10 ** pick.uniform(-9, 3)) for s in ["a", "b", None] * 150]
+    # A thousand good short texts, and five long ones of tiny weight: the budget ends among the long ones.
+    docs += [("few", 1, pick.random()) for _ in range(1000)] + [("few", 50_000, 1e9 + i) for i in range(5)]
+    docs += [("one", 7, 0.0), ("empty", 0, 1.0), ("ties", 3, 0.5), ("ties", 3, 0.5), ("ties", 3, 0.5)]
+    plan = {r.mix_source: r for r in mix_plan(spark.createDataFrame(docs, "source string, size long, at double")).collect()}
+    assert set(plan) == {d[0] for d in docs}
+    for source, row in plan.items():
+        own = sorted((at, size) for s, size, at in docs if s == source)
+        total = sum(size for _, size in own)
+        rest, before, last = row.target - row.epochs * total, 0, None
+        for at, size in own:
+            last = at if before + size / 2 <= rest else last
+            before += size
+        taken = lambda last: sum(size for at, size in own if last is not None and at <= last)
+        assert taken(row.last) == taken(last), source
+    assert plan["few"].epochs > 0 or plan["few"].last is not None
+
+
+def test_no_source_is_lost_to_long_texts_of_tiny_weight(spark):
+    # Made-up texts: the long ones weigh so little that they come last, and none fits the budget.
+    words = [("a", "w", 1.0)] * 1000 + [("a", "w " * 1000, 1e-6)] * 5 + [("b", "w " * 100, 1.0)] * 10
+    docs = spark.createDataFrame([(i, *w) for i, w in enumerate(words)], "doc_id long, source string, text string, good double")
+    kept = mix(docs, weights=(1.0, 5.0), quality=F.col("good")).filter("source = 'a'")
+    assert kept.count() >= 1000
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame(rows(), SCHEMA)
     out = mix(docs)

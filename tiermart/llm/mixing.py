@@ -8,8 +8,8 @@ exponential key divided by its quality weight, and documents are taken in key
 order until their prefix sum of words reaches the rest of the budget.
 
 Keys come from a hash of the document, so reruns agree. A source is cut into
-key ranges, whose totals place each range's prefix sums; a source that holds
-most documents is therefore sorted by many tasks. What remains of the draw is
+key ranges, whose totals place each range's prefix sums; only the range in which
+the budget ends is cut again, and sorted once it is small. What remains of the draw is
 one row per source, with the last key taken, and applying it to documents needs
 no shuffle by document.
 """
@@ -27,7 +27,7 @@ from tiermart.operators.joins import has_at_most
 
 MOST_EPOCHS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
-KEY_RANGES = 4096
+SORTED = 100_000  # documents of one source that a task may sort; a larger range is cut again
 BROADCAST_SOURCES = 100_000  # rows of the plan that may be sent to every task
 
 
@@ -84,40 +84,55 @@ def mix_plan(drawn: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
 
     ``drawn`` has the columns of ``draw`` for all documents. Returns
     ``mix_source``, ``source_size``, ``target``, ``epochs`` and ``last`` (NULL
-    if nothing is taken beyond the epochs).
+    if nothing is taken beyond the epochs). A document belongs to the sample if
+    the budget reaches its middle.
     """
-    piece = F.floor((1 - F.exp(-F.col("at"))) * KEY_RANGES).cast("int")
-    ranged = drawn.withColumn("piece", piece)
-    pieces = ranged.groupBy("source", "piece").agg(F.sum("size").alias("piece_size"))
-    sizes = pieces.groupBy("source").agg(F.sum("piece_size").alias("source_size"))
-    shares = budgets(sizes, weights, most).select(
-        F.col("source").alias("mix_source"), "source_size", "target",
-        F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))).otherwise(0).cast("int").alias("epochs"),
+    sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
+    shares = stored(
+        budgets(sizes, weights, most).select(
+            F.col("source").alias("mix_source"), "source_size", "target",
+            F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))).otherwise(0).cast("int").alias("epochs"),
+        ),
+        "mix-shares",
     )
-    before_piece = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    started = pieces.withColumn("start", F.coalesce(F.sum("piece_size").over(before_piece), F.lit(0)))
-    # Only the range in which a source's budget ends has to be sorted.
-    rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    ends = started.join(shares, F.col("source").eqNullSafe(F.col("mix_source"))).filter(
-        (F.col("start") <= rest) & (rest <= F.col("start") + F.col("piece_size")) & (F.col("piece_size") > 0)
-    ).groupBy("source").agg(F.min(F.struct("piece", "start", rest.alias("rest"))).alias("end"))
-    inside = ranged.join(
-        ends.select(F.col("source").alias("end_source"), "end.*").withColumnRenamed("piece", "end_piece"),
-        F.col("source").eqNullSafe(F.col("end_source")) & (F.col("piece") == F.col("end_piece")),
+    # Keys of any size as whole numbers in the same order; their high bits cut a source into ranges.
+    ranked = drawn.withColumn("rank", F.floor((F.log(F.greatest("at", F.lit(1e-300))) + 800) * float(1 << 43)))
+    same = F.col("source").eqNullSafe(F.col("mix_source"))
+    ends = shares.select(
+        "mix_source", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"),
+        F.lit(0).cast("long").alias("start"), F.lit(None).cast("double").alias("before"), F.lit(0).cast("long").alias("end"),
     )
-    so_far = Window.partitionBy("source").orderBy("at", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = lambda shift: ranked.join(_sent(ends), same & (F.shiftright("rank", shift) == F.col("end")))
+    earlier = Window.partitionBy("mix_source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    last_shift = 62
+    for shift in (42, 30, 18, 6):
+        # Only the range in which a source's budget ends is looked at more closely.
+        ranges = inside(last_shift).groupBy("mix_source", F.shiftright("rank", shift).alias("piece")).agg(
+            F.first("rest").alias("rest"), F.first("start").alias("start"), F.first("before").alias("before"),
+            F.sum("size").alias("words"), F.max("at").alias("highest"), F.count(F.lit(1)).alias("n"),
+        )
+        placed = ranges.withColumn("start", F.col("start") + F.coalesce(F.sum("words").over(earlier), F.lit(0))).withColumn(
+            "before", F.coalesce(F.max("highest").over(earlier), F.col("before"))
+        )
+        reached = placed.filter((F.col("words") > 0) & (F.col("rest") <= F.col("start") + F.col("words")))
+        first = F.min(F.struct("piece", "rest", "start", "before", "n")).alias("end")
+        ends = stored(reached.groupBy("mix_source").agg(first).select("mix_source", "end.*").withColumnRenamed("piece", "end"), "mix-ends")
+        last_shift = shift
+        if (ends.agg(F.max("n")).first()[0] or 0) <= SORTED:
+            break
+    so_far = Window.partitionBy("mix_source").orderBy("at", "size").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("start") + F.coalesce(F.sum("size").over(so_far), F.lit(0)) + F.col("size") / 2
-    taken = inside.withColumn("middle", middle).filter("middle <= rest")
-    lasts = taken.groupBy("source").agg(F.max("at").alias("in_piece"))
-    # Without a document taken from the last range, the sample ends where that range begins.
-    edge = -F.log(1 - F.col("end.piece") / F.lit(float(KEY_RANGES)))
-    last = (
-        ends.select(F.col("source").alias("s"), edge.alias("edge"))
-        .join(lasts, F.col("s").eqNullSafe(F.col("source")), "left")
-        .select("s", F.coalesce("in_piece", "edge").alias("last"))
+    taken = inside(last_shift).withColumn("middle", middle).filter("middle <= rest").groupBy("mix_source").agg(F.max("at").alias("in_range"))
+    # Without a document taken from its last range, a sample ends with the range before.
+    lasts = ends.select(F.col("mix_source").alias("source"), "before").join(taken, same, "left").select(
+        "source", F.coalesce("in_range", "before").alias("last")
     )
-    plan = stored(shares.join(last, F.col("mix_source").eqNullSafe(F.col("s")), "left").drop("s"), "mix-plan")
-    # A source that holds most documents then needs no shuffle; very many sources are joined by one.
+    plan = stored(shares.join(lasts, same, "left").drop("source"), "mix-plan")
+    return _sent(plan)
+
+
+def _sent(plan: DataFrame) -> DataFrame:
+    """Rows per source, broadcast unless there are very many: a source that holds most documents then needs no shuffle."""
     return F.broadcast(plan) if has_at_most(plan, BROADCAST_SOURCES) else plan
 
 
