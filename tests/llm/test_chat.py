@@ -48,6 +48,19 @@ def test_mixed_layouts_become_the_same_turns(spark):
     assert [out[i].unknown for i in range(10)] == [0, 0, 0, 0, 0, 0, 1, 1, 1, 1]
 
 
+def test_records_with_a_broken_turn_are_unknown(spark):
+    turn = '{"role": "user", "content": "q"}'
+    broken = [
+        f'{{"messages": [{turn}, null]}}', f'{{"messages": [{turn}, "hello"]}}', f'{{"messages": [{turn}, [{turn}]]}}',
+        f'{{"messages": [{turn}, {{"role": "assistant"}}]}}', '{"turn": 1e400, "role": "user", "text": "q"}',
+        '{"turn": 99999999999999999999, "role": "user", "text": "q"}', '{"turn": "first", "role": "user", "text": "q"}',
+        '{"turn": {"a": 1}, "role": "user", "text": "q"}', "[" * 100_000, '{"messages": {"role": "user", "content": "q"}}',
+    ]
+    frame = spark.createDataFrame(list(enumerate(broken)), "id long, record string")
+    out = format_chats(canonical_turns(frame, F.col("id"), F.col("record"))).collect()
+    assert [(r.formatted, r.unknown) for r in out] == [("", 1)] * len(broken)
+
+
 def test_tables_of_turns_are_read_back(spark, small_dir):
     odd = [(1, 1, "assistant", "b </s>"), (1, 0, "user", None), (None, 0, None, "x"), (2, None, "tool\n", ""), (2, None, "tool\n", ""), (3, 5, "assistant", "y" * 100_000)]
     extra = spark.createDataFrame(odd, "conv_id long, turn int, role string, text string").withColumn("layout", F.lit("clash"))

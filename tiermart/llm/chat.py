@@ -106,19 +106,35 @@ class Layouts:
         }
 
     def turns(self, record: object) -> tuple[str | None, list[tuple[int, str, str]]]:
-        """The layout's name and (place, role, text) of each turn; no name for an unknown layout."""
+        """The layout's name and (place, role, text) of each turn; no name for an unknown layout.
+
+        A record that lacks a turn's text, or has something else in its place, is of unknown layout as a whole.
+        """
         layout = self.by_print.get(fingerprint(self.used.intersection(field_paths(record)))) if isinstance(record, dict) else None
         out: list[tuple[int, str, str]] = []
         for t in layout.turns if layout else ():
             for item in record[t.each] if t.each else [record]:
+                if not isinstance(item, dict) or t.text not in item and (t.each or t.text not in layout.optional):
+                    return None, []
                 if t.text not in item:
-                    continue  # an optional field
+                    continue
                 role = t.role[1:] if t.role[0] == "=" else _text(item.get(t.role))
-                place = item.get(t.place) if t.place else len(out)
-                out.append((-1 if place is None else int(place), ROLES.get(role, role) if t.named else role, _text(item[t.text])))
+                place = _place(item.get(t.place)) if t.place else len(out)
+                if place is None:
+                    return None, []
+                out.append((place, ROLES.get(role, role) if t.named else role, _text(item[t.text])))
         return layout and layout.name, out
 
 
+def _place(value: object) -> int | None:
+    """A turn's number; -1 if it has none, NULL if it is no number that a table can hold."""
+    try:
+        place = -1 if value is None else int(value)
+    except (TypeError, ValueError, OverflowError):
+        return None
+    return place if -(1 << 63) <= place < 1 << 63 else None
+
+
 def _text(value: object) -> str:
     """A field as valid text: NULL is empty, lone surrogates become question marks."""
     text = "" if value is None else value if isinstance(value, str) else json.dumps(value)
@@ -154,7 +170,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 def canonical_turns(records: DataFrame, conversation: Column, record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``conversation``, ``place``, ``role``, ``text`` and ``layout`` of every turn of JSON records.
 
-    A record of unknown layout, NULL or broken JSON gives one row without
+    A record of unknown layout, NULL or broken JSON, or one with a broken turn, gives one row without
     ``layout``, role and text, so that it can be counted. NULL texts are empty.
     """
 
@@ -165,7 +181,7 @@ def canonical_turns(records: DataFrame, conversation: Column, record: Column, la
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 try:
                     name, turns = known.turns(json.loads(text or "null"))
-                except ValueError:
+                except (ValueError, RecursionError):
                     name, turns = None, []
                 out += [(key, *turn, name) for turn in turns] if name else [(key, None, None, None, None)]
             columns = zip(*out, strict=True) if out else [[]] * 5
