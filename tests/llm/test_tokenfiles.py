@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import random
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tiermart.llm import tokenfiles
 from tiermart.llm.bpe import vocabulary_file
-from tiermart.llm.tokenfiles import re_pair, token_digests, token_files, write_token_files
+from tiermart.llm.tokenfiles import re_pair, read_document, token_digests, token_files, write_token_files
 
 
 @pytest.mark.parametrize("n, kinds", [(0, 5), (1, 5), (20_000, 3), (50_000, 300), (5000, 1)])
@@ -24,6 +27,26 @@ def test_any_range_is_decoded(n, kinds):
             assert np.array_equal(g.expand(start, count), ids[start : start + count])
 
 
+@pytest.mark.parametrize("kinds", [3, 40, 1000])
+def test_no_frequent_pair_is_left(kinds):
+    ids = np.random.default_rng(kinds).zipf(1.2, 60_000) % kinds
+    symbols = re_pair(ids).symbols.astype(np.int64)
+    left = Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist(), strict=True))
+    # A pair of equal symbols may overlap itself, so fewer than half of its places can be replaced.
+    assert all(n < tokenfiles.LEAST_COUNT for (a, b), n in left.items() if a != b)
+
+
+def test_odd_words_encode_as_the_library_does():
+    """Words made up of letters that change when texts are normalized, marks, digits, signs and spaces."""
+    path = vocabulary_file("word_bpe_49k.json")
+    ours, theirs = tokenfiles._pieces(Path(path).read_bytes()), Tokenizer.from_file(path)
+    pick = random.Random(1)
+    letters = "aZé ß'sTdİſΣςͅ\u0301Ⅷ½²ªµ.,!#1２漢🙂\x85\xa0\x1c\x7f\u200bǅǰ'reVE"
+    words = ["".join(pick.choices(letters, k=pick.randint(1, 12))) for _ in range(5000)]
+    for word in words:
+        assert ours.encode([word.encode().split()])[0].tolist() == theirs.encode(word, add_special_tokens=False).ids
+
+
 def expected(texts: list[tuple[int | None, str | None]]) -> list[tuple]:
     tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
     out, start = [], 0
@@ -46,5 +69,9 @@ def test_odd_rows_over_small_shards(spark, tmp_path, monkeypatch):
     write_token_files(docs, f"{tmp_path}/some", path)
     order = lambda found: sorted(found, key=lambda r: r[1])
     assert order(map(tuple, token_digests(spark, f"{tmp_path}/some").collect())) == expected([r[:2] for r in rows()])
+    tokenizer = Tokenizer.from_file(path)
+    for key, text in ((1, rows()[0][1]), (6, rows()[6][1]), (3, ""), (99, None)):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1] if text is not None else []
+        assert read_document(spark, f"{tmp_path}/some", key) == ids
     write_token_files(docs.limit(0), f"{tmp_path}/none", path)
     assert token_digests(spark, f"{tmp_path}/none").count() == 0

@@ -8,7 +8,7 @@ are put together from the stored ids by array look-ups.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +47,16 @@ class PieceIds:
         if len(self.numbers) > self.most:
             self._forget()
         known = len(self.numbers)
-        found = [np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces)) for pieces in texts]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        each = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int32, int(sizes.sum()))
         if new := len(self.numbers) - known:
             ids, counts = self.encode_new(list(islice(reversed(self.numbers), new))[::-1])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        each = np.concatenate(found) if found else np.empty(0, np.int32)
         counts = self.counts[each]
         total = np.r_[0, np.cumsum(counts)]
-        ends = np.cumsum([len(f) for f in found], dtype=np.int64)
-        return self.ids[ranges(self.starts[each], counts)], np.diff(total[np.r_[0, ends]])
+        return self.ids[ranges(self.starts[each], counts)], np.diff(total[np.r_[0, np.cumsum(sizes)]])
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,7 @@ from tiermart.llm.text import utf8
 from tiermart.operators.ordering import checkpoint_dir
 
 SHARD_IDS = 1 << 21  # a shard closes after the document that reaches this many ids
-ROUNDS = 8
-RULES_A_ROUND = 2000
+KNOWN_WORDS, KNOWN_PIECES = 400_000, 800_000  # that a worker remembers
 LEAST_COUNT = 16  # pairs that occur less often aren't worth a rule
 END = 1  # the id that ends each document
 _SLOTS = 20  # bits of the pair counter
@@ -66,64 +66,95 @@ class Grammar:
         return out[skip : skip + stop - start]
 
 
+def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that are frequent for this round: their places in order, the number of the pair at each, and the pairs."""
+    # Pairs that share a slot only add to its count, so crowded slots hold all frequent pairs.
+    slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
+    crowd = np.bincount(slot, minlength=1 << _SLOTS)
+    least = max(LEAST_COUNT, int(crowd.max()) // 8)
+    while True:
+        at = np.flatnonzero((crowd >= least)[slot])
+        found, pair, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        often = count >= least
+        if often.any() or least == LEAST_COUNT:
+            return at[often[pair]], (np.cumsum(often) - 1)[pair[often[pair]]], found[often]
+        least = max(LEAST_COUNT, least // 8)
+
+
 def re_pair(ids: np.ndarray) -> Grammar:
-    """Replaces frequent pairs by new symbols, many pairs a round, until none is frequent or the rounds are up."""
+    """Replaces frequent pairs by new symbols until no pair occurs ``LEAST_COUNT`` times.
+
+    A round replaces all pairs at least an eighth as frequent as the most frequent one.
+    """
     first = int(ids.max(initial=0)) + 1
-    lefts, rights, sizes, symbols = [], [], [np.ones(first, np.int64)], ids.astype(np.uint32)
-    fresh = first
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        a, b = symbols[:-1], symbols[1:]
-        slot = (a * np.uint32(0x9E3779B1) ^ b * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOTS)
-        count = np.bincount(slot, minlength=1 << _SLOTS)
-        least = max(LEAST_COUNT, int(np.partition(count, -RULES_A_ROUND)[-RULES_A_ROUND]))
-        at = np.flatnonzero((count >= least)[slot])
-        if not len(at):
-            break
-        # One pair stands for each crowded slot; others that share it wait for a later round.
-        holder = np.zeros(1 << _SLOTS, np.int64)
-        holder[slot[at[::-1]]] = at[::-1]
-        same = holder[slot[at]]
-        at = at[(a[at] == a[same]) & (b[at] == b[same])]
-        often = np.bincount(slot[at], minlength=1 << _SLOTS) >= LEAST_COUNT
-        at = at[often[slot[at]]]
-        if not len(at):
-            break
+    lefts, rights, known, symbols = [], [], np.ones(first, np.int64), ids.astype(np.uint32)
+    while len(symbols) > 1:
+        at, pair, pairs = _frequent(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])
         # Overlapping pairs: every second one of a run of neighbours.
-        new_run = np.r_[True, np.diff(at) > 1]
+        new_run = np.r_[True, np.diff(at) > 1][: len(at)]
         place = np.arange(len(at))
-        at = at[(place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0]
-        chosen, pair = np.unique(slot[at], return_inverse=True)
-        left, right = a[holder[chosen]].astype(np.int64), b[holder[chosen]].astype(np.int64)
-        known = np.concatenate(sizes)
+        even = (place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0
+        at, pair = at[even], pair[even]
+        used = np.bincount(pair, minlength=len(pairs)) > 1  # a rule has to pay for itself
+        if not used.any():
+            break
+        at, pair = at[used[pair]], (np.cumsum(used) - 1)[pair[used[pair]]]
+        left, right = (pairs[used] >> np.uint64(32)).astype(np.int64), (pairs[used] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         lefts.append(left)
         rights.append(right)
-        sizes.append(known[left] + known[right])
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols.copy()
-        symbols[at] = fresh + pair
+        symbols[at] = len(known) + pair
         symbols = symbols[keep]
-        fresh += len(chosen)
+        known = np.r_[known, known[left] + known[right]]
     none = [np.empty(0, np.int64)]
-    return Grammar(first, np.concatenate(lefts or none), np.concatenate(rights or none), np.concatenate(sizes[1:] or none), symbols)
+    return Grammar(first, np.concatenate(lefts or none), np.concatenate(rights or none), known[first:], symbols)
+
+
+# The tokenizer's pieces: short endings after an apostrophe, runs of letters, single digits, and runs of other signs.
+_PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Characters whose form or class may change with their neighbours when texts are normalized, and controls.
+_UNSTEADY = "[\x00-\x20\x7f-\xa0\u0130\u0250-\U0010ffff]"
 
 
 @lru_cache(maxsize=2)
 def _pieces(tokenizer_file: bytes) -> PieceIds:
-    """Ids by word, kept per worker process. White space ends all of the tokenizer's pieces, so words encode alone."""
+    """Ids by word, kept per worker process, on top of ids by piece.
+
+    White space ends all of the tokenizer's pieces, so words encode alone. A word of
+    steady characters is put together from its lower-cased pieces, which far more words share.
+    """
     tokenizer = Tokenizer.from_buffer(tokenizer_file)
+    added = [regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    unsteady = regex.compile("|".join([_UNSTEADY, *added]))  # added tokens are found before pieces
+    closing = np.zeros(tokenizer.get_vocab_size() + 1, bool)  # ids that end a piece
+    closing[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode_new(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         flat, counts = [], []
-        for at in range(0, len(words), 4096):
-            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words[at : at + 4096]], add_special_tokens=False)
-            flat += [np.fromiter((i for e in found for i in e.ids), np.int32)]
-            counts += [len(e.ids) for e in found]
-        return np.concatenate(flat), np.array(counts, np.int64)
-
-    return PieceIds(encode_new)
+        steady = [not unsteady.search(p) for p in pieces]
+        for at in range(0, len(pieces), 256):
+            part = pieces[at : at + 256]
+            if all(steady[at : at + 256]):
+                ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.int32)
+                ends = np.flatnonzero(closing[ids]) + 1
+                if len(ends) == len(part) and ends[-1] == len(ids):
+                    flat.append(ids)
+                    counts.append(np.diff(ends, prepend=0))
+                    continue
+            found = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            flat.append(np.fromiter((i for ids in found for i in ids), np.int32))
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+        return np.concatenate(flat), np.concatenate(counts)
+
+    by_piece = PieceIds(encode_pieces, KNOWN_PIECES)
+
+    def split(word: bytes) -> list[str]:
+        text = word.decode("utf-8", "replace")
+        return [text] if unsteady.search(text) else _PIECE.findall(text.lower())
+
+    return PieceIds(lambda words: by_piece.encode([split(w) for w in words]), KNOWN_WORDS)
 
 
 SHARD = (
@@ -183,6 +214,15 @@ def read_grammar(shard: dict) -> Grammar:
     return Grammar(shard["first"], *numbers, symbols)
 
 
+def read_document(spark: SparkSession, path: str, key: int) -> list[int]:
+    """The ids of one document, its end included, without decoding the rest of its shard; empty if there is none."""
+    shard = spark.read.schema(SHARD).parquet(path).filter(F.array_contains("doc_ids", F.lit(key).cast("long"))).orderBy("part", "shard").first()
+    if shard is None:
+        return []
+    at, lengths = shard.doc_ids.index(key), shard.doc_lengths
+    return read_grammar(shard.asDict()).expand(sum(lengths[:at]), lengths[at]).tolist()
+
+
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Decodes the files: each document's place among all ids, its length and the CRC-32 of its ids."""
     shards = spark.read.schema(SHARD).parquet(path)
