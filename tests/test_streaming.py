@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tiermart.plans.layers import bronze_rows, silver_table
 from tiermart.streaming import upsert
 from tiermart.streaming.arrivals import stream_arrivals
 from tiermart.streaming.sales import latest_snapshot, monthly_totals, stream_monthly_sales, stream_sales_to_silver
+from tiermart.streaming.sessions import EVENTS, stream_user_sessions, user_sessions
 from tiermart.streaming.upsert import merge_customers, read_customer_table
 from tiermart.warehouse import loads
 from tiermart.warehouse.storage import Warehouse
@@ -87,3 +90,22 @@ def test_streamed_sales_reach_the_star_and_misfits_the_quarantine(spark, tiny_di
     assert wh.table("gold", "fact_sales").filter("order_number = 'SO-NEW'").count() == 1
     assert wh.table("quarantine", "crm_sales_details").filter(F.length("sls_ord_num") == 60).count() == 1
     assert (wh.row_count("gold", "fact_sales"), wh.row_count("quarantine", "crm_sales_details")) == (before[0] + 1, before[1] + 1)
+
+
+def test_sessions_do_not_depend_on_arrival_or_restarts(spark, scratch):
+    start = dt.datetime(2024, 1, 1)
+    at = lambda hours, more=0: start + dt.timedelta(hours=hours, microseconds=more)
+    events = [
+        (1, at(0), 1, "purchase", 2.0, None), (1, at(0), 1, "purchase", 2.0, None),  # sent twice
+        (1, at(0), 1, "purchase", 3.0, None), (2, at(8), 1, "view", 9.0, None),  # the same id, and just within the gap
+        (3, at(16, 1), 1, "purchase", None, None), (4, at(30), 1, "view", None, "x"), (5, at(1), 2, None, None, None),
+        (6, None, 1, "view", None, None), (7, at(1), None, "view", None, None), (8, at(23), 1, "late", 1.0, None),  # joins two sessions
+    ]
+    for i, event in enumerate(events):
+        spark.createDataFrame([event], EVENTS).write.parquet(f"{scratch}/in/part-{i}")
+        if i in (4, 9):
+            stream_user_sessions(spark, f"{scratch}/in/part-*", f"{scratch}/out", f"{scratch}/cp", files_per_trigger=3).awaitTermination()
+    columns = ["user_id", "session_start", "session_end", "event_count", "purchase_count", "purchase_value"]
+    expected = [(1, at(0), at(8), 3, 2, 5.0), (1, at(16, 1), at(30), 3, 1, None), (2, at(1), at(1), 1, 0, None)]
+    assert sorted(map(tuple, latest_snapshot(spark, f"{scratch}/out").select(columns).collect())) == expected
+    assert sorted(map(tuple, user_sessions(spark.createDataFrame(events, EVENTS)).collect())) == expected

@@ -15,8 +15,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.plans import analytics, behaviour, performance, reports
+from tiermart.plans import analytics, behaviour, matching, performance, reports
 from tiermart.plans import quality as checks
+from tiermart.plans import value
 from tiermart.plans.silver import DEFAULT_AS_OF
 from tiermart.plans.silver import silver_sales as plan_silver_sales
 from tiermart.sources.profile import profile_tables
@@ -239,6 +240,18 @@ def order_value_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date = D
     return performance.order_value_quantiles(wh.read(stored.location))
 
 
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = behaviour.DEFAULT_CUTOFF, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """What each customer is expected to spend in the year from ``cutoff`` on, next to what they then spent."""
+    return value.customer_value_forecast(fact_sales(spark, data_dir, as_of), cutoff)
+
+
+def match_erp_customers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The CRM customers that ERP customer numbers unknown to the CRM most likely mean."""
+    return matching.match_erp_customers(silver_demographics(spark, data_dir, as_of), silver_customers(spark, data_dir, as_of))
+
+
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales lines that arrived after lines with later order dates."""
     return behaviour.late_sales_lines(spark.read.parquet(f"{data_dir.rstrip('/')}/crm_sales_deliveries.parquet"))
