@@ -40,6 +40,7 @@ CASES = {
     "fact_sales": (jobs.fact_sales, G.FACT_SALES_SQL),
     "report_customers": (jobs.report_customers, R.REPORT_CUSTOMERS_SQL),
     "report_customers_as_written": (jobs.report_customers_as_written, R.REPORT_CUSTOMERS_AS_WRITTEN_SQL),
+    "revenue_by_customer_bucketed": (jobs.revenue_by_customer_bucketed, A.REVENUE_BY_CUSTOMER_SQL),
     "report_products": (jobs.report_products, R.REPORT_PRODUCTS_SQL),
     "total_sales": (jobs.total_sales, A.TOTAL_SALES_SQL),
     "total_quantity": (jobs.total_quantity, A.TOTAL_QUANTITY_SQL),

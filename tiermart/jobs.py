@@ -23,6 +23,7 @@ from tiermart.plans.silver import silver_sales as plan_silver_sales
 from tiermart.sources.profile import profile_tables
 from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads
+from tiermart.warehouse.bucketed import store_by_customer
 from tiermart.warehouse.session import loaded_warehouse, published_star, session_warehouse, stored_table
 from tiermart.warehouse.storage import full_refresh
 
@@ -83,6 +84,11 @@ def warehouse_inventory(spark: SparkSession, data_dir: str, as_of: dt.date = DEF
     return loads.inventory(loaded_warehouse(spark, data_dir, as_of))
 
 
+def gold_catalog(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every published gold column with its type and description."""
+    return loads.gold_catalog(loaded_warehouse(spark, data_dir, as_of))
+
+
 def load_audit(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every audit row recorded by the loads of this feed folder's warehouse."""
     return loads.audit_log(loaded_warehouse(spark, data_dir, as_of))
@@ -282,6 +288,12 @@ def report_products(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT
     return reports.report_products(published_star(spark, data_dir, as_of), as_of)
 
 
+def revenue_by_customer_bucketed(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales amount per customer over a star stored by customer, which needs no shuffle of the fact."""
+    star = published_star(spark, data_dir, as_of)
+    return analytics.revenue_by_customer(store_by_customer(session_warehouse(spark, data_dir, as_of), star))
+
+
 # ------------------------------------------------------------------ checks
 
 

@@ -5,7 +5,8 @@ A dimension is broadcast only after a bounded check shows it has at most
 dimension is joined by a shuffle on (key, salt): the heaviest keys of the
 probe side, and its NULL keys, are spread over several salts in proportion to
 their row counts, and only the dimension rows of those keys are copied once
-per salt. A key is heavy from ``rows_per_salt`` rows on, which bounds the list, so
+per salt. A key with very many dimension rows is joined where those rows lie,
+by broadcasting its probe rows. A key is heavy from ``rows_per_salt`` rows on, which bounds the list, so
 it is broadcast safely.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -79,10 +80,29 @@ def left_lookup(
         joined = probe.join(F.broadcast(lookup), F.col(probe_key) == F.col("__dim_key"), "left")
         return joined.select(out)
 
+    rows_per_salt = _setting(spark, "skew.rowsPerSalt", DEFAULT_ROWS_PER_SALT)
+    crowded = heavy_keys(lookup, "__dim_key", rows_per_salt).select(F.col("__dim_key").alias("__crowded"))
+    if not crowded.isEmpty():
+        # Dimension rows of a heavy key stay where they are, and the few probe rows of that key come to them.
+        marked = probe.join(F.broadcast(crowded), F.col(probe_key) == F.col("__crowded"), "left")
+        few = marked.filter("__crowded IS NOT NULL").drop("__crowded")
+        if has_at_most(few, limit):
+            multiplied = lookup.join(F.broadcast(few), F.col(probe_key) == F.col("__dim_key")).select(out)
+            others = lookup.join(F.broadcast(crowded), F.col("__dim_key") == F.col("__crowded"), "left_anti")
+            rest = marked.filter("__crowded IS NULL").drop("__crowded")
+            return _salted_lookup(rest, others, probe_key, out, key_counts_from, rows_per_salt).unionByName(multiplied)
+    return _salted_lookup(probe, lookup, probe_key, out, key_counts_from, rows_per_salt)
+
+
+def _salted_lookup(
+    probe: DataFrame, lookup: DataFrame, probe_key: str, out: list[Column], key_counts_from: DataFrame | None, rows_per_salt: int
+) -> DataFrame:
+    """A left join by shuffle, in which heavy keys of ``probe`` and its NULL keys are spread over salts."""
+    spark = probe.sparkSession
     hot = heavy_keys(
         key_counts_from if key_counts_from is not None else probe,
         probe_key,
-        _setting(spark, "skew.rowsPerSalt", DEFAULT_ROWS_PER_SALT),
+        rows_per_salt,
     )
     hot = hot.select(F.col(probe_key).alias("__hot_key"), F.col(_SALTS))
     null_salts = max(1, bucket_hint(spark))

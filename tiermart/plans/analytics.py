@@ -217,13 +217,19 @@ def revenue_by_category(star: Star) -> DataFrame:
     )
 
 
+def _spend_per_customer(star: Star, name: str) -> DataFrame:
+    return per_key(star.fact_sales, "customer_key", {name: long_sum("sales_amount")})
+
+
+def _named_customers(star: Star, totals: DataFrame) -> DataFrame:
+    """Rows per customer with first and last name after the key."""
+    named = with_attributes(totals, star.dim_customers, "customer_key", ["first_name", "last_name"], star.customer_rows)
+    return named.select("customer_key", "first_name", "last_name", *[c for c in totals.columns if c != "customer_key"])
+
+
 def revenue_by_customer(star: Star) -> DataFrame:
     """Sales amount per customer, with the customer's name."""
-    return _by_customer(
-        star,
-        ["customer_key", "first_name", "last_name"],
-        {"total_spend": sum_measure("sales_amount", "total_spend")},
-    ).select("customer_key", "first_name", "last_name", "total_spend")
+    return _named_customers(star, _spend_per_customer(star, "total_spend"))
 
 
 def items_by_country(star: Star) -> DataFrame:
@@ -240,14 +246,6 @@ def _revenue_by_name(star: Star) -> DataFrame:
     )
 
 
-def _revenue_by_customer(star: Star) -> DataFrame:
-    return _by_customer(
-        star,
-        ["customer_key", "first_name", "last_name"],
-        {"total_revenue": sum_measure("sales_amount", "total_revenue")},
-    ).select("customer_key", "first_name", "last_name", "total_revenue")
-
-
 def _best_products() -> list[Column]:
     return [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
 
@@ -271,7 +269,8 @@ def bottom_products(star: Star, n: int = 5) -> DataFrame:
 def top_customers(star: Star, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest sales amount."""
     order = [F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()]
-    return top_n(_revenue_by_customer(star), order, n)
+    # Only the winners need a name.
+    return top_n(_named_customers(star, top_n(_spend_per_customer(star, "total_revenue"), order, n)), order, n)
 
 
 def fewest_order_customers(star: Star, n: int = 3) -> DataFrame:
@@ -280,17 +279,8 @@ def fewest_order_customers(star: Star, n: int = 3) -> DataFrame:
         star.fact_sales, "customer_key", {"total_orders": F.count_distinct("order_number")}
     )
     order = [F.col("total_orders").asc_nulls_first(), F.col("customer_key").asc_nulls_first()]
-    # Only the winners need a name.
-    named = with_attributes(
-        top_n(orders, order, n), star.dim_customers, "customer_key", ["first_name", "last_name"], star.customer_rows
-    )
-    return top_n(
-        named.select(
-            "customer_key", "first_name", "last_name", F.col("total_orders").cast("long")
-        ),
-        order,
-        n,
-    )
+    named = _named_customers(star, top_n(orders, order, n))
+    return top_n(named.withColumn("total_orders", F.col("total_orders").cast("long")), order, n)
 
 
 # ------------------------------------------------------------------- trend

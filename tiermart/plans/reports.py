@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from tiermart.plans.analytics import LOYAL_MONTHS, VIP_SPEND
 from tiermart.plans.star import Star
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -61,8 +62,8 @@ SELECT customer_key,
        concat_ws('', first_name, ' ', last_name) AS customer_name,
        CAST(age AS INT) AS age,
        <age_group> AS age_group,
-       CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
-            WHEN lifespan >= 12 AND total_sales <= 5000 THEN 'Regular'
+       CASE WHEN lifespan >= <loyal_months> AND total_sales > <vip_spend> THEN 'VIP'
+            WHEN lifespan >= <loyal_months> AND total_sales <= <vip_spend> THEN 'Regular'
             ELSE 'New' END AS customer_segment,
        CAST(12 * (YEAR(<as_of>) - YEAR(last_order_date))
             + (MONTH(<as_of>) - MONTH(last_order_date)) AS INT) AS recency,
@@ -133,7 +134,7 @@ def report_customers_sql(as_of: dt.date = DEFAULT_AS_OF, as_written: bool = Fals
     """The customer report with ``{fact_sales}`` and ``{dim_customers}`` placeholders."""
     return REPORT_CUSTOMERS_TEMPLATE.replace(
         "<age_group>", _AGE_GROUP_AS_WRITTEN if as_written else _AGE_GROUP
-    ).replace("<as_of>", _date_sql(as_of))
+    ).replace("<loyal_months>", str(LOYAL_MONTHS)).replace("<vip_spend>", str(VIP_SPEND)).replace("<as_of>", _date_sql(as_of))
 
 
 def report_products_sql(as_of: dt.date = DEFAULT_AS_OF) -> str:

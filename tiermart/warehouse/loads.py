@@ -320,7 +320,7 @@ def _create_view(wh: Warehouse, name: str, as_of: dt.date) -> Entry:
         definition = report_products_sql(as_of).format(
             fact_sales=tables["fact_sales"], dim_products=tables["dim_products"]
         )
-    wh.spark.sql(f"CREATE OR REPLACE VIEW {wh.qualified('gold', name)} AS {definition}")
+    wh.create_view("gold", name, definition)
     rows = wh.spark.table(wh.qualified("gold", name)).count()
     return Entry("gold", name, "view", None, definition, rows)
 
@@ -353,6 +353,15 @@ def audit_log(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(f"{wh.root}/_audit")
 
 
+def gold_catalog(wh: Warehouse) -> DataFrame:
+    """Every column of the published gold objects with its place, type and description, as SQL users see them."""
+    rows = []
+    for name in (*STAR_TABLES, *REPORT_VIEWS):
+        columns = wh.spark.catalog.listColumns(wh.qualified("gold", name))
+        rows += [(name, c.name, i, c.dataType, c.description) for i, c in enumerate(columns, 1)]
+    return wh.spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, description string")
+
+
 def inventory(wh: Warehouse) -> DataFrame:
     """Every current table and view of bronze, silver and gold with its kind and row count."""
     rows = [(e.layer, e.table_name, e.kind, e.row_count) for e in wh.entries(LAYERS)]

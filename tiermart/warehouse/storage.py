@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tiermart.sources.descriptions import GOLD_DESCRIPTIONS
+
 CATALOG_SCHEMA = StructType([
     StructField("layer", StringType()),
     StructField("table_name", StringType()),
@@ -221,9 +223,8 @@ class Warehouse:
 
     def _register(self, entry: Entry) -> None:
         self.create_namespaces((entry.layer,))
-        name = self.qualified(entry.layer, entry.table_name)
         if entry.kind == "view":
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {entry.definition}")
+            self.create_view(entry.layer, entry.table_name, entry.definition)
             return
         # All versions lie in one folder; a part of a version may have a partition column of its own.
         home, _, rest = entry.location.split("\n")[0].partition(f"/{VERSION}=")
@@ -233,9 +234,17 @@ class Warehouse:
             f"SELECT max_by(location, sequence) FROM parquet.`{self.catalog_path}` "
             f"WHERE layer = '{entry.layer}' AND table_name = '{entry.table_name}'"
         )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{home}` WHERE instr(({current}), {VERSION}) > 0{part}"
-        )
+        rows = f"SELECT {columns} FROM parquet.`{home}` WHERE instr(({current}), {VERSION}) > 0{part}"
+        self.create_view(entry.layer, entry.table_name, rows)
+
+    def create_view(self, layer: str, table_name: str, definition: str) -> None:
+        """Create or replace a view; those of the gold layer carry descriptions of themselves and their columns."""
+        described = ""
+        if layer == "gold" and table_name in GOLD_DESCRIPTIONS:
+            whole, columns = GOLD_DESCRIPTIONS[table_name]
+            text = lambda value: "'" + value.replace("'", "\\'") + "'"
+            described = f"({', '.join(f'`{c}` COMMENT {text(d)}' for c, d in columns.items())}) COMMENT {text(whole)} "
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, table_name)} {described}AS {definition}")
 
 
 def full_refresh(wh: Warehouse, layer: str, table_name: str, df: DataFrame) -> Written:
