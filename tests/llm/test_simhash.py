@@ -36,6 +36,13 @@ def clusters(nodes: list[int], distance: int = 4) -> dict[int, int]:
     return {n: top(n) for n in nodes}
 
 
+def test_no_growing_table_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text {i} of a few") for i in range(20)], "doc_id long, text string")
+    for found in (near_duplicates(docs),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_fingerprints_and_components_match_all_pairs(spark, tmp_path):
     base = [f"word{i}" for i in range(300)]
     near = [(100 + i, " ".join(base[: i * 3] + ["new"] + base[i * 3 + 1 :]), None, None, None, None, None) for i in range(40)]

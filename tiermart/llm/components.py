@@ -3,7 +3,8 @@
 Edges are rewired to the smallest neighbour of each node, from above and from
 below in turn, until every component is a star around its smallest node. Each
 round is a grouped minimum, combined before the shuffle, and a join that may be
-split at a hot node; no group of neighbours is ever gathered.
+split at a hot node; no group of neighbours is ever gathered. Joins are merges by
+request: a broadcast table would pass through the driver, in every round anew.
 """
 
 from __future__ import annotations
@@ -50,10 +51,10 @@ def components(links: DataFrame) -> DataFrame:
         if upward:
             both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-            moved = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            moved = both.filter("b > a").join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         else:
             low = edges.groupBy("a").agg(F.min("b").alias("low"))
-            moved = edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            moved = edges.join(low.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
                 low.select("a", F.col("low").alias("b"))
             )
         return moved.filter("a <> b").distinct()

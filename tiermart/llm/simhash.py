@@ -12,7 +12,9 @@ The code of a block is a Hamming code of 15 bits next to free bits, so a home
 is one table look-up and the copies are a fixed list of masks. Each distinct
 fingerprint is compared once, whatever number of documents carry it. Anchors
 with many fingerprints are dealt out as a grid of smaller comparisons, and a
-comparison returns spanning links instead of all its pairs.
+comparison returns spanning links instead of all its pairs. Tables that grow with
+the documents are joined by merging, since a broadcast would take them through
+the driver's memory.
 """
 
 from __future__ import annotations
@@ -114,7 +116,7 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     place = F.pmod(F.xxhash64("fingerprint"), F.when(F.col("home"), F.col("rows")).otherwise(F.col("columns")))
     across = F.explode(F.sequence(F.lit(0), F.when(F.col("home"), F.col("columns")).otherwise(F.col("rows")) - 1))
     dealt = (
-        placed.join(grid, "anchor")
+        placed.join(grid.hint("merge"), "anchor")
         .select("anchor", "fingerprint", "home", place.alias("own"), across.alias("other"))
         .select(
             "anchor", "fingerprint", "home",
@@ -168,7 +170,7 @@ def rooted(distinct: DataFrame, distance: int) -> DataFrame:
     if distance // len(BLOCKS) > 1:
         raise ValueError("the anchors cover distances of up to 5 bits")
     found = components(near_links(distinct, distance)).select(F.col("node").alias("fingerprint"), "component")
-    return distinct.join(found, "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint")).drop("component")
+    return distinct.join(found.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("component", "fingerprint")).drop("component")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -183,8 +185,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     marked = stored(fingerprints(docs, text, shingle, F.col(key).cast("long").alias("id")), "fingerprints")
     tied = rooted(marked.groupBy("fingerprint").agg(F.min("id").alias("first")), distance)
     firsts = tied.groupBy("root").agg(F.min("first").alias("component"))
-    named = tied.join(firsts, "root").select("fingerprint", "component")
-    return marked.join(named, "fingerprint").select("id", "fingerprint", "component")
+    named = tied.join(firsts.hint("merge"), "root").select("fingerprint", "component")
+    return marked.join(named.hint("merge"), "fingerprint").select("id", "fingerprint", "component")
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
