@@ -38,7 +38,7 @@ def clusters(nodes: list[int], distance: int = 4) -> dict[int, int]:
 
 def test_no_growing_table_is_broadcast(spark):
     docs = spark.createDataFrame([(i, f"text {i} of a few") for i in range(20)], "doc_id long, text string")
-    for found in (near_duplicates(docs),):
+    for found in (near_duplicates(docs), keep_one_each(docs)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 

@@ -204,7 +204,7 @@ def keep_one_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataF
     distinct = stored(rows.groupBy("fingerprint").agg(first.alias("first")), "first-of-fingerprint")
     kept = rooted(distinct, distance).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     chosen = docs.select(F.struct(*docs.columns).alias("row"), *place).join(
-        kept.select(F.col("id").alias("kept_id"), F.col("version").alias("kept_version"), "n"),
+        kept.select(F.col("id").alias("kept_id"), F.col("version").alias("kept_version"), "n").hint("merge"),
         F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("version") == F.col("kept_version")),
     )
     single = chosen.filter("n = 1").select("row.*")
