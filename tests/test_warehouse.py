@@ -34,6 +34,15 @@ def test_refresh_twice_gives_same_tables_and_audit(spark, tiny_dir, scratch):
     assert len(quality) == 6
 
 
+def test_bronze_rows_are_not_sorted_before_they_are_written(spark, tiny_dir, scratch, monkeypatch):
+    fits, open_files = loads.fits, []
+    monkeypatch.setattr(loads, "fits", lambda schema: (open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))), fits(schema))[1])
+    loads.load_bronze(Warehouse(spark, scratch, namespace_prefix="unsorted_"), tiny_dir)
+    # Spark sorts every task's rows by partition folder unless it may keep a file open for each folder.
+    assert len(open_files) == len(FEEDS) and min(open_files) >= 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_keys_of_fact_and_dimensions_agree(spark, tiny_dir, scratch):
     wh = Warehouse(spark, scratch, namespace_prefix="keys_")
     loads.refresh(wh, tiny_dir)

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.operators.ordering import bucket_count
@@ -107,6 +108,18 @@ def _run(
 
 
 CONFORMS = "__conforms"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Tasks keep a file open for each side of a feed, instead of first sorting all their rows by side in memory."""
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, "4")
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
 
 
 def _write_feed(wh: Warehouse, name: str, feed: DataFrame) -> tuple[Written, Written]:
@@ -170,7 +183,8 @@ def load_bronze(
     def publish() -> None:
         wh.publish([w.entry() for name in feeds for w in written[name]])
 
-    return _run(wh, "bronze", ((feeds, publish),), step)
+    with _unsorted_writes(wh.spark):
+        return _run(wh, "bronze", ((feeds, publish),), step)
 
 
 def quarantined_values(wh: Warehouse, name: str) -> DataFrame:
@@ -281,7 +295,8 @@ def _arrived(wh: Warehouse, arrivals: Mapping[str, DataFrame], as_of: dt.date) -
     old_sales = silver["crm_sales_details"]
     new_sales = old_sales.limit(0)
     for name, rows in arrivals.items():
-        good, misfit = _write_feed(wh, name, typed(rows, name))
+        with _unsorted_writes(wh.spark):
+            good, misfit = _write_feed(wh, name, typed(rows, name))
         bronze = wh.extended(good)
         if name == "crm_sales_details":
             added = wh.write("silver", name, SILVER_BUILDERS[name](wh.read(good.location), as_of))
