@@ -7,7 +7,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 from tiermart import jobs
-from tiermart.plans.performance import monthly_order_values, order_value_quantiles, yearly_product_margin
+from tiermart.plans.performance import monthly_order_values, order_value_quantiles, sales_cube, yearly_product_margin
+from tiermart.plans.star import Star
 
 SALES = "sls_prd_key string, sls_order_dt date, sls_sales int, sls_quantity int"
 VERSIONS = "prd_key string, prd_id long, prd_start_dt date, prd_end_dt date, prd_cost int"
@@ -45,6 +46,24 @@ def test_hot_product_is_joined_by_day(spark):
     assert "Aggregate" in plan[:join] and "Aggregate" in plan[join:]
 
 
+def test_cube_counts_orders_and_customers_once_a_group_without_copying_lines(spark):
+    fact = spark.createDataFrame([
+        ("o1", 1, 1, D(2020, 1, 1), 10, 1), ("o1", 2, 1, D(2020, 1, 9), 20, 1), ("o1", 2, 2, D(2020, 2, 1), 5, None),
+        ("o2", 1, 1, D(2020, 2, 1), 1, 1), ("o2", None, None, None, None, None), ("o3", 3, None, D(2020, 1, 1), 2, 1), ("o3", 3, None, D(2020, 1, 1), 2, 1),
+    ], "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int")
+    products = spark.createDataFrame([(1, "A"), (2, "B"), (3, None)], "product_key long, product_categories string")
+    customers = spark.createDataFrame([(1, "X"), (2, "Y")], "customer_key long, country string")
+    cube = sales_cube(Star(fact, customers, products))
+    fact.join(products, "product_key", "left").join(customers, "customer_key", "left").createOrReplaceTempView("cube_lines")
+    plain = spark.sql("""
+        SELECT product_categories, country, trunc(order_date, 'month') order_month, grouping(product_categories) = 1, grouping(country) = 1,
+               grouping(trunc(order_date, 'month')) = 1, sum(sales_amount), sum(quantity), count(DISTINCT order_number), count(DISTINCT customer_key)
+        FROM cube_lines GROUP BY CUBE (product_categories, country, trunc(order_date, 'month'))""")
+    assert sorted(map(str, cube.collect())) == sorted(map(str, plain.toDF(*cube.columns).collect()))
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[:plan.index("Expand")] and "Union" in plan[plan.index("Expand"):]  # only totals are spread over the groupings
+
+
 def test_order_values_stay_within_half_a_per_cent(spark, small_dir):
     sales = jobs.silver_sales(spark, small_dir)
     orders = defaultdict(lambda: [None, None])

@@ -7,10 +7,11 @@ reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiermart.functions import first_of_month, long_sum
+from tiermart.operators.aggregation import with_attributes
 from tiermart.operators.joins import left_lookup
 from tiermart.plans.star import Star
 
@@ -74,17 +75,41 @@ def sales_cube(star: Star) -> DataFrame:
         named, star.dim_customers.withColumnRenamed("customer_key", "key"), "customer_key", "key", ["country"],
         key_counts_from=lines, dim_rows=star.customer_rows,
     )
-    orders = placed.groupBy(*CUBE, "order_number", "customer_key").agg(long_sum("sales_amount").alias("sales"), long_sum("quantity").alias("units"))
-    totalled = [F.grouping(c).cast("boolean").alias(name) for c, name in zip(CUBE, ("all_categories", "all_countries", "all_months"), strict=True)]
-    return orders.cube(*CUBE).agg(
-        *totalled,
+    orders = placed.select("order_number", *CUBE).distinct()
+    bought = named.groupBy("customer_key", "product_categories", "order_month").agg(long_sum("sales_amount").alias("sales"), long_sum("quantity").alias("units"))
+    customers = with_attributes(bought, star.dim_customers, "customer_key", ["country"], star.customer_rows)
+    cells = _first_met(customers, "customer_key", "customers", F.sum("sales").alias("sales"), F.sum("units").alias("units")).unionByName(
+        _first_met(orders, "order_number", "orders"), allowMissingColumns=True
+    )
+    names = [f"all_{c}" for c in ("categories", "countries", "months")]
+    counted = lambda what: F.coalesce(F.element_at(F.array(*(F.sum(f"{what}_{i}") for i in range(2 ** len(CUBE)))), (F.grouping_id() + 1).cast("int")), F.lit(0))
+    return cells.cube(*CUBE).agg(
+        *[F.grouping(c).cast("boolean").alias(name) for c, name in zip(CUBE, names, strict=True)],
         F.sum("sales").alias("total_sales"),
         F.sum("units").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+        counted("orders").alias("total_orders"),
+        counted("customers").alias("total_customers"),
     )
 
 
+def _first_met(rows: DataFrame, key: str, name: str, *sums: Column) -> DataFrame:
+    """Per combination of the cube's columns, ``sums`` and how many non-NULL ``key`` values are counted there.
+
+    A value counts once for each group it occurs in, at its first row there.
+    Column ``<name>_<i>`` has the counts for the grouping with id ``i``, whose
+    totals are thus plain sums: no row is copied for each of the groupings.
+    """
+    marks = {}
+    for turn in range(len(CUBE)):
+        # One sort serves every grouping that keeps the first columns of this order.
+        order = CUBE[turn:] + CUBE[:turn]
+        for kept in range(0 if turn == 0 else 1, len(CUBE) + (turn == 0)):
+            grouping = sum(1 << (len(CUBE) - 1 - CUBE.index(c)) for c in order[kept:])
+            first = F.row_number().over(Window.partitionBy(key, *order[:kept]).orderBy(*(order[kept:] or order))) == 1
+            marks[f"{name}_{grouping}"] = first & F.col(key).isNotNull()
+    return rows.withColumns(marks).groupBy(*CUBE).agg(*sums, *(F.count_if(mark).alias(mark) for mark in marks))
+
+
 def monthly_order_values(silver_sales: DataFrame) -> DataFrame:
     """One mergeable summary of order values per month: ``order_month`` and ``order_values``, a KLL sketch.
 
