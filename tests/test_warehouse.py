@@ -215,3 +215,12 @@ def test_failed_arrivals_are_audited(spark, tiny_dir, scratch, monkeypatch):
         loads.load_arrivals(wh, "late", {"crm_sales_details": spark.read.parquet(f"{tiny_dir}/crm_sales_details.parquet")})
     failed = loads.audit_log(wh).filter("status = 'failed'").collect()
     assert [r.table_name for r in failed] == ["crm_sales_details"] and "late: stopped" in failed[0].error
+
+
+def test_stored_tables_are_compressed_well(spark, tiny_dir, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh", f"compressed_{scratch.rsplit('-', 1)[-1]}_")
+    loads.load_bronze(wh, tiny_dir, feeds=("crm_prd_info",))
+    written = wh.write("silver", "numbers", spark.range(10))
+    for location in (wh.location("bronze", "crm_prd_info"), written.location):
+        files = spark.read.parquet(location).inputFiles()
+        assert files and all(".zstd." in f for f in files)

@@ -29,7 +29,7 @@ from tiermart.sources.conform import conform_feed, fits
 from tiermart.sources.csv import read_csv_feed
 from tiermart.sources.feeds import read_feed, typed
 from tiermart.sources.schemas import AUDIT, BRONZE, FEEDS
-from tiermart.warehouse.storage import Entry, Warehouse, Written, full_refresh
+from tiermart.warehouse.storage import COMPRESSION, Entry, Warehouse, Written, full_refresh
 
 LAYERS = ("bronze", "silver", "gold")
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -142,7 +142,7 @@ def _write_feed(wh: Warehouse, name: str, feed: DataFrame) -> tuple[Written, Wri
         counted,
         F.count_if(F.col(CONFORMS)).alias("ok"),
         F.count_if(~F.col(CONFORMS)).alias("bad"),
-    ).write.partitionBy(CONFORMS).parquet(location)
+    ).write.partitionBy(CONFORMS).parquet(location, compression=COMPRESSION)
     seconds = time.perf_counter() - started
     sides = []
     for layer, flag, key in (("bronze", "true", "ok"), ("quarantine", "false", "bad")):

@@ -44,6 +44,7 @@ CATALOG_SCHEMA = StructType([
 
 REPLACED = "replaced whole "  # begins the load ids of publications that leave nothing of the versions before
 MOST_FOLDERS = 64  # of one table version, before they are merged
+COMPRESSION = "zstd"  # of stored tables: a quarter smaller than by Spark's default
 VERSION = "version"  # names the folders of a table's versions; Spark reads it as a partition column
 
 
@@ -189,7 +190,7 @@ class Warehouse:
         started = time.perf_counter()
         location = self.new_location(layer, table_name) + part
         counted = Observation(f"rows_{layer}_{table_name}_{uuid.uuid4().hex[:6]}")
-        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location, compression=COMPRESSION)
         rows = int(counted.get["rows"])
         return Written(layer, table_name, location, rows, time.perf_counter() - started)
 
