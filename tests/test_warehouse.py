@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tiermart import jobs
 from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads, storage
-from tiermart.warehouse.session import warehouse_id
+from tiermart.warehouse.session import session_warehouse, warehouse_id
 from tiermart.warehouse.storage import Warehouse
 
 
@@ -43,6 +43,21 @@ def test_bronze_rows_are_not_sorted_before_they_are_written(spark, tiny_dir, scr
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_an_analysis_of_products_loads_no_sales(spark, tiny_dir, scratch):
+    before = spark.conf.get("tiermart.warehouse.root", None)
+    spark.conf.set("tiermart.warehouse.root", scratch)
+    try:
+        bands = jobs.cost_segments(spark, tiny_dir).collect()
+        wh = session_warehouse(spark, tiny_dir)
+        assert {e.table_name for e in wh.entries(loads.LAYERS)} == {"crm_prd_info", "erp_px_cat_g1v2", "dim_products"}
+        products = _contents(wh, "gold", "dim_products")
+        jobs.total_sales(spark, tiny_dir).collect()  # loads the rest of the star, and the same products with it
+        assert _contents(wh, "gold", "dim_products") == products
+        assert sorted(bands) == sorted(jobs.cost_segments(spark, tiny_dir).collect())
+    finally:
+        spark.conf.unset("tiermart.warehouse.root") if before is None else spark.conf.set("tiermart.warehouse.root", before)
+
+
 def test_keys_of_fact_and_dimensions_agree(spark, tiny_dir, scratch):
     wh = Warehouse(spark, scratch, namespace_prefix="keys_")
     loads.refresh(wh, tiny_dir)

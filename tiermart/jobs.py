@@ -24,7 +24,7 @@ from tiermart.sources.profile import profile_tables
 from tiermart.sources.schemas import FEEDS
 from tiermart.warehouse import loads
 from tiermart.warehouse.bucketed import store_by_customer
-from tiermart.warehouse.session import loaded_warehouse, published_star, session_warehouse, stored_table
+from tiermart.warehouse.session import loaded_warehouse, published_dimension, published_star, session_warehouse, stored_table
 from tiermart.warehouse.storage import full_refresh
 
 # ------------------------------------------------------------------ sources
@@ -149,12 +149,12 @@ def silver_categories(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 
 def dim_customers(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The published customer dimension."""
-    return published_star(spark, data_dir, as_of).dim_customers
+    return published_dimension(spark, data_dir, "dim_customers", as_of).dim_customers
 
 
 def dim_products(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The published product dimension."""
-    return published_star(spark, data_dir, as_of).dim_products
+    return published_dimension(spark, data_dir, "dim_products", as_of).dim_products
 
 
 def fact_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -165,9 +165,11 @@ def fact_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_O
 # ---------------------------------------------------------------- analyses
 
 
-def _over_star(analysis):
+def _over_star(analysis, dimension: str | None = None):
+    """The analysis as a job; one that reads a single ``dimension`` doesn't wait for the rest of the star."""
+
     def job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-        return analysis(published_star(spark, data_dir, as_of))
+        return analysis(published_dimension(spark, data_dir, dimension, as_of) if dimension else published_star(spark, data_dir, as_of))
 
     job.__name__ = analysis.__name__
     job.__qualname__ = analysis.__name__
@@ -179,19 +181,19 @@ total_sales = _over_star(analytics.total_sales)
 total_quantity = _over_star(analytics.total_quantity)
 average_price = _over_star(analytics.average_price)
 total_orders = _over_star(analytics.total_orders)
-total_products = _over_star(analytics.total_products)
-total_customers = _over_star(analytics.total_customers)
+total_products = _over_star(analytics.total_products, "dim_products")
+total_customers = _over_star(analytics.total_customers, "dim_customers")
 ordering_customers = _over_star(analytics.ordering_customers)
 key_metrics = _over_star(analytics.key_metrics)
-distinct_countries = _over_star(analytics.distinct_countries)
-product_hierarchy = _over_star(analytics.product_hierarchy)
+distinct_countries = _over_star(analytics.distinct_countries, "dim_customers")
+product_hierarchy = _over_star(analytics.product_hierarchy, "dim_products")
 order_date_range = _over_star(analytics.order_date_range)
 quantity_by_product = _over_star(analytics.quantity_by_product)
 sales_by_country = _over_star(analytics.sales_by_country)
-customers_by_country = _over_star(analytics.customers_by_country)
-customers_by_gender = _over_star(analytics.customers_by_gender)
-products_by_category = _over_star(analytics.products_by_category)
-avg_cost_by_category = _over_star(analytics.avg_cost_by_category)
+customers_by_country = _over_star(analytics.customers_by_country, "dim_customers")
+customers_by_gender = _over_star(analytics.customers_by_gender, "dim_customers")
+products_by_category = _over_star(analytics.products_by_category, "dim_products")
+avg_cost_by_category = _over_star(analytics.avg_cost_by_category, "dim_products")
 revenue_by_category = _over_star(analytics.revenue_by_category)
 revenue_by_customer = _over_star(analytics.revenue_by_customer)
 items_by_country = _over_star(analytics.items_by_country)
@@ -209,7 +211,7 @@ cumulative_sales = _over_star(analytics.cumulative_sales)
 yearly_product_performance = _over_star(analytics.yearly_product_performance)
 category_share = _over_star(analytics.category_share)
 sales_by_category_month = _over_star(analytics.sales_by_category_month)
-cost_segments = _over_star(analytics.cost_segments)
+cost_segments = _over_star(analytics.cost_segments, "dim_products")
 customer_segments = _over_star(analytics.customer_segments)
 check_foreign_keys = _over_star(checks.missing_dimensions)
 customer_cohorts = _over_star(behaviour.customer_cohorts)
@@ -218,7 +220,7 @@ sales_cube = _over_star(performance.sales_cube)
 
 def customer_age_range(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Oldest and youngest birth dates and their ages at ``as_of``."""
-    return analytics.customer_age_range(published_star(spark, data_dir, as_of), as_of)
+    return analytics.customer_age_range(published_dimension(spark, data_dir, "dim_customers", as_of), as_of)
 
 
 def sales_forecast(

@@ -20,11 +20,11 @@ from tiermart.sources.schemas import GOLD
 
 @dataclass(frozen=True)
 class Star:
-    """The three star tables, published together."""
+    """The three star tables, published together; an analysis of one dimension may come without the others."""
 
-    fact_sales: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
+    fact_sales: DataFrame | None = None
+    dim_customers: DataFrame | None = None
+    dim_products: DataFrame | None = None
     # Row counts of the dimensions when known (published tables record them).
     customer_rows: int | None = None
     product_rows: int | None = None

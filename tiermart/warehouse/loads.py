@@ -34,6 +34,10 @@ from tiermart.warehouse.storage import COMPRESSION, Entry, Warehouse, Written, f
 LAYERS = ("bronze", "silver", "gold")
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 REPORT_VIEWS = ("report_customers", "report_products")
+DIMENSION_FEEDS = {
+    "dim_customers": ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"),
+    "dim_products": ("crm_prd_info", "erp_px_cat_g1v2"),
+}
 
 
 class LoadError(RuntimeError):
@@ -233,6 +237,17 @@ def load_gold(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def load_dimension(wh: Warehouse, name: str) -> DataFrame:
+    """Publish one dimension of a star that has no fact yet, from the silver tables of its own feeds."""
+    written: dict[str, Written] = {}
+
+    def step(table: str) -> int:
+        written[table] = _write_star_table(wh, table, lambda source: wh.table("silver", source), written)
+        return written[table].row_count
+
+    return _run(wh, "gold", (((name,), lambda: wh.publish([written[name].entry()])),), step)
+
+
 def _write_star_table(
     wh: Warehouse, name: str, silver: Callable[[str], DataFrame], written: dict[str, Written]
 ) -> Written:

@@ -22,7 +22,16 @@ from tiermart.operators.ordering import checkpoint_dir
 from tiermart.plans.silver import DEFAULT_AS_OF
 from tiermart.plans.star import Star
 from tiermart.sources.schemas import FEEDS
-from tiermart.warehouse.loads import REPORT_VIEWS, STAR_TABLES, load_bronze, load_gold, load_silver, refresh
+from tiermart.warehouse.loads import (
+    DIMENSION_FEEDS,
+    REPORT_VIEWS,
+    STAR_TABLES,
+    load_bronze,
+    load_dimension,
+    load_gold,
+    load_silver,
+    refresh,
+)
 from tiermart.warehouse.storage import Warehouse
 
 _lock = threading.RLock()
@@ -89,3 +98,13 @@ def published_star(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAUL
         customer_rows=wh.row_count("gold", "dim_customers"),
         product_rows=wh.row_count("gold", "dim_products"),
     )
+
+
+def published_dimension(spark: SparkSession, source_dir: str, name: str, as_of: dt.date = DEFAULT_AS_OF) -> Star:
+    """A star of one stored dimension alone; where it is missing, no feed but its own is loaded."""
+    wh = session_warehouse(spark, source_dir, as_of)
+    with _lock:
+        if not wh.has("gold", name):
+            _load_missing(wh, source_dir, as_of, DIMENSION_FEEDS[name], silver=True)
+            load_dimension(wh, name)
+    return Star(**{name: wh.table("gold", name)})
