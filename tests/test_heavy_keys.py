@@ -14,6 +14,13 @@ def test_every_heavy_key_is_salted(spark):
     assert heavy_keys(rows, "k", 10).filter("__salts = 2").count() == 300
 
 
+def test_light_keys_are_not_shuffled_to_find_heavy_ones(spark):
+    found = heavy_keys(spark.range(20_000).select((F.col("id") % 5000).alias("k")), "k", 1000)
+    assert found.collect() == []
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "hashpartitioning(k" not in plan
+
+
 def test_fanout_is_counted_for_ids_repeated_in_both_tables(spark):
     customers = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "cst_id long, cst_key string")
     many = spark.range(10_000).select(F.lit("A ").alias("cid"))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_ROWS_PER_SALT = 1_000_000
 
+_KEY_GROUPS = 1 << 14  # that keys are counted in before any is counted by itself
+
 _SALT = "__salt"
 _SALTS = "__salts"
 
@@ -43,10 +45,14 @@ def heavy_keys(
 ) -> DataFrame:
     """All non-NULL keys that need more than one salt.
 
-    Counting is a partial aggregation on the key column alone. The result has
-    fewer rows than ``df`` has per ``rows_per_salt``: ``key`` and ``__salts``, the number of salts.
+    Keys are first counted in a fixed number of groups by their hash. Only those of
+    groups with enough rows for a heavy key are counted one by one, so a table of many
+    light keys is never shuffled for this. The result has fewer rows than ``df`` has per
+    ``rows_per_salt``: ``key`` and ``__salts``, the number of salts.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    keys = df.filter(F.col(key).isNotNull()).select(key, F.pmod(F.xxhash64(key), F.lit(_KEY_GROUPS)).alias("__group"))
+    crowded = keys.groupBy("__group").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > rows_per_salt)
+    counts = keys.join(F.broadcast(crowded.select("__group")), "__group", "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     salts = F.ceil(F.col("__n") / F.lit(rows_per_salt)).cast("int")
     return counts.filter(salts > 1).select(key, salts.alias(_SALTS))
 
