@@ -36,6 +36,15 @@ def test_no_frequent_pair_is_left(kinds):
     assert all(n < tokenfiles.LEAST_COUNT for (a, b), n in left.items() if a != b)
 
 
+def test_later_rounds_look_only_beside_new_symbols(monkeypatch):
+    """Repeated runs of 12 ids take many rounds, of which few read all symbols."""
+    seen, found = [], tokenfiles._frequent
+    monkeypatch.setattr(tokenfiles, "_frequent", lambda pairs, *rest: seen.append(len(pairs)) or found(pairs, *rest))
+    ids = np.concatenate([np.arange(12 * n, 12 * n + 12) for n in np.random.default_rng(1).zipf(1.3, 20_000) % 2000])
+    assert np.array_equal(re_pair(ids).expand(), ids)
+    assert sum(seen) < 4 * len(ids)
+
+
 def test_odd_words_encode_as_the_library_does():
     """Words made up of letters that change when texts are normalized, marks, digits, signs and spaces."""
     path = vocabulary_file("word_bpe_49k.json")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tiermart.llm.bpe import read_vocabulary, vocabulary_file
-from tiermart.llm.pieces import PieceIds, lists, slices
+from tiermart.llm.pieces import PieceIds, lists, ranges, slices
 from tiermart.llm.text import utf8
 from tiermart.operators.ordering import checkpoint_dir
 
@@ -33,7 +33,7 @@ SHARD_IDS = 1 << 21  # a shard closes after the document that reaches this many
 KNOWN_WORDS, KNOWN_PIECES = 400_000, 800_000  # that a worker remembers
 LEAST_COUNT = 16  # pairs that occur less often aren't worth a rule
 END = 1  # the id that ends each document
-_SLOTS = 20  # bits of the pair counter
+_SLOTS = 18  # bits of the pair counter
 
 
 @dataclass
@@ -56,40 +56,66 @@ class Grammar:
         if stop <= start:
             return np.empty(0, np.int64)
         a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop - 1, "right") + 1
-        out, skip = self.symbols[a:b].astype(np.int64), start - int(ends[a] - size[a])
+        skip = start - int(ends[a] - size[a])
+        # Each rule in reach is expanded once, then copied to wherever it stands.
+        out, rule, size = self.symbols[a:b].astype(np.int64), rule[a:b], size[a:b]
+        number = out[rule] - self.first
+        here = np.flatnonzero(np.bincount(number, minlength=len(self.left)))
+        starts = np.zeros(len(self.left), np.int64)
+        starts[here] = np.cumsum(self.lengths[here]) - self.lengths[here]
+        wide = np.repeat(out, size)
+        wide[np.repeat(rule, size)] = self._rules(here)[ranges(starts[number], self.lengths[number])]
+        return wide[skip : skip + stop - start]
+
+    def _rules(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of some rules, end to end."""
+        out = numbers + self.first
         while (rules := out >= self.first).any():
             number = out[rules] - self.first
             wide = np.repeat(out, 1 + rules)
             at = np.flatnonzero(rules) + np.arange(len(number))
             wide[at], wide[at + 1] = self.left[number], self.right[number]
             out = wide
-        return out[skip : skip + stop - start]
+        return out
 
 
-def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs that are frequent for this round: their places in order, the number of the pair at each, and the pairs."""
+def _frequent(pairs: np.ndarray, least: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Pairs that occur ``least`` times: their places in order, the number of the pair at each, the pairs, and ``least``.
+
+    Without ``least`` it is an eighth of the most frequent pair's count, or lower if no pair reaches that.
+    """
     # Pairs that share a slot only add to its count, so crowded slots hold all frequent pairs.
-    slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
+    slot = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).view(np.int64)
     crowd = np.bincount(slot, minlength=1 << _SLOTS)
-    least = max(LEAST_COUNT, int(crowd.max()) // 8)
+    lower = least is None
+    least = least or max(LEAST_COUNT, int(crowd.max()) // 8)
     while True:
         at = np.flatnonzero((crowd >= least)[slot])
-        found, pair, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        often = count >= least
-        if often.any() or least == LEAST_COUNT:
-            return at[often[pair]], (np.cumsum(often) - 1)[pair[often[pair]]], found[often]
+        own = pairs[at]
+        found, count = np.unique(own, return_counts=True)
+        found = found[count >= least]
+        if len(found) or not lower or least == LEAST_COUNT:
+            pair = np.searchsorted(found, own)
+            often = np.r_[found, np.uint64(0)][pair] == own if len(found) else np.zeros(len(own), bool)
+            return at[often], pair[often], found, least
         least = max(LEAST_COUNT, least // 8)
 
 
 def re_pair(ids: np.ndarray) -> Grammar:
     """Replaces frequent pairs by new symbols until no pair occurs ``LEAST_COUNT`` times.
 
-    A round replaces all pairs at least an eighth as frequent as the most frequent one.
+    A round replaces all pairs at least an eighth as frequent as the most frequent one. Pairs that
+    become as frequent by that hold a new symbol, so the next rounds look for them only beside those.
     """
     first = int(ids.max(initial=0)) + 1
     lefts, rights, known, symbols = [], [], np.ones(first, np.int64), ids.astype(np.uint32)
+    beside, least = None, None  # where to look for pairs that occur ``least`` times; None: everywhere
     while len(symbols) > 1:
-        at, pair, pairs = _frequent(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])
+        if beside is None:
+            at, pair, pairs, least = _frequent(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])
+        else:
+            at, pair, pairs, _ = _frequent(symbols[beside].astype(np.uint64) << np.uint64(32) | symbols[beside + 1], least)
+            at = beside[at]
         # Overlapping pairs: every second one of a run of neighbours.
         new_run = np.r_[True, np.diff(at) > 1][: len(at)]
         place = np.arange(len(at))
@@ -97,17 +123,23 @@ def re_pair(ids: np.ndarray) -> Grammar:
         at, pair = at[even], pair[even]
         used = np.bincount(pair, minlength=len(pairs)) > 1  # a rule has to pay for itself
         if not used.any():
-            break
+            if beside is None:
+                break
+            beside = None
+            continue
         at, pair = at[used[pair]], (np.cumsum(used) - 1)[pair[used[pair]]]
         left, right = (pairs[used] >> np.uint64(32)).astype(np.int64), (pairs[used] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         lefts.append(left)
         rights.append(right)
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols = symbols.copy()
         symbols[at] = len(known) + pair
         symbols = symbols[keep]
         known = np.r_[known, known[left] + known[right]]
+        new = at - np.arange(len(at))  # each pair before it is one symbol shorter now
+        near = np.zeros(len(symbols) + 1, bool)
+        near[new] = near[new - 1] = True  # the spare last place takes what lies before the first symbol
+        beside = np.flatnonzero(near[: len(symbols) - 1])
     none = [np.empty(0, np.int64)]
     return Grammar(first, np.concatenate(lefts or none), np.concatenate(rights or none), known[first:], symbols)
 
